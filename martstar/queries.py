@@ -14,7 +14,9 @@ from martstar.operators.checks import enforce
 from martstar.plans import analytics, cleaning, jobs, quality, reports, star
 from martstar.plans.model import Warehouse
 from martstar.sources.layers import default_target, read_layer
-from martstar.sources.raw import RAW_TABLES, source_paths
+from martstar.sources.fs import join_path
+from martstar.sources.raw import RAW_TABLES, SOURCE_FILES, source_paths
+from martstar.streaming import jobs as streams
 
 DERBY_URL_PREFIX = "jdbc:derby:memory:"
 
@@ -332,3 +334,49 @@ def stored_layer(spark: SparkSession, source_dir: str, layer: str) -> dict[str,
     """The tables a job wrote for ``source_dir`` (raw, clean or dwh)."""
     tables = {"raw": RAW_TABLES, "clean": cleaning.CLEAN_TABLES, "dwh": star.STAR_TABLES}[layer]
     return read_layer(spark, default_target(spark, source_dir), layer, tables)
+
+
+# Streams over the raw exports of ``source_dir``. Each keeps its checkpoint and
+# table under the source's job folder, so a rerun resumes and adds nothing new.
+
+def _stream_dirs(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
+    base = join_path(default_target(spark, source_dir), "stream", name)
+    return join_path(base, "table"), join_path(base, "checkpoint")
+
+
+def _raw_stream(spark: SparkSession, source_dir: str, table: str, max_files: int | None = None) -> DataFrame:
+    return streams.read_raw_stream(spark, source_dir, table, max_files, f"{SOURCE_FILES[table]}*.parquet")
+
+
+def orders_stream_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    table, checkpoint = _stream_dirs(spark, source_dir, "orders_stream_merge")
+    streams.run(streams.orders_stream_merge(_raw_stream(spark, source_dir, "orders"), table, checkpoint))
+    return streams.current_orders(spark, table)
+
+
+def order_items_stream_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    table, checkpoint = _stream_dirs(spark, source_dir, "order_items_stream_clean")
+    streams.run(streams.order_items_stream_clean(_raw_stream(spark, source_dir, "order_items"), table, checkpoint))
+    return streams.current_items(spark, table)
+
+
+def daily_orders_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    table, checkpoint = _stream_dirs(spark, source_dir, "daily_orders_stream")
+    streams.run(streams.daily_orders_stream(_raw_stream(spark, source_dir, "orders"), table, checkpoint))
+    return streams.current_daily_orders(spark, table)
+
+
+def fact_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    table, checkpoint = _stream_dirs(spark, source_dir, "fact_sales_stream")
+    wh = _wh(spark, source_dir)
+    query = streams.fact_sales_stream(
+        _raw_stream(spark, source_dir, "orders"),
+        _raw_stream(spark, source_dir, "order_items"),
+        _raw_stream(spark, source_dir, "order_payments"),
+        wh.clean["products"],
+        wh.clean["customers"],
+        table,
+        checkpoint,
+    )
+    streams.run(query)
+    return streams.current_fact_sales(spark, table)
