@@ -24,7 +24,8 @@ from martstar.functions import (
     ratio,
 )
 
-_DEC_ZERO = F.lit(0).cast("decimal(38,2)")
+def _dec_zero() -> Column:
+    return F.lit(0).cast("decimal(38,2)")
 
 
 def _money(col: str) -> Column:
@@ -33,7 +34,7 @@ def _money(col: str) -> Column:
 
 def _money_total(col: str) -> Column:
     """Exact total of a partial money sum column; 0 over only NULLs."""
-    return F.coalesce(F.sum(f"_m_{col}"), _DEC_ZERO).cast("double")
+    return F.coalesce(F.sum(f"_m_{col}"), _dec_zero()).cast("double")
 
 
 def _per_order(fact: DataFrame, keys: list[str], money: tuple[str, ...] = ("item_price",), extra: tuple[Column, ...] = ()) -> DataFrame:
@@ -99,8 +100,8 @@ def category_freight_ratio(fact: DataFrame, dim_product: DataFrame) -> DataFrame
     joined = fact.join(_product_categories(dim_product), "product_id", "left")
     out = joined.groupBy("product_category_name").agg(
         F.count(F.lit(1)).alias("n_items"),
-        F.coalesce(F.sum(as_money(F.col("item_price"))), _DEC_ZERO).cast("double").alias("gmv"),
-        F.coalesce(F.sum(as_money(F.col("freight_value"))), _DEC_ZERO).cast("double").alias("freight"),
+        F.coalesce(F.sum(as_money(F.col("item_price"))), _dec_zero()).cast("double").alias("gmv"),
+        F.coalesce(F.sum(as_money(F.col("freight_value"))), _dec_zero()).cast("double").alias("freight"),
     )
     return out.select("product_category_name", "n_items", "gmv", "freight", ratio(F.col("freight"), F.col("gmv")).alias("freight_ratio"))
 
@@ -138,7 +139,7 @@ def top_sellers_by_month(fact: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` sellers with the highest GMV in each purchase month (ties by
     seller id, NULL first). The per-month limit is applied on the map side."""
     per = fact.groupBy(month_start(F.col("date_id")).alias("month"), "seller_id").agg(
-        F.coalesce(F.sum(as_money(F.col("item_price"))), _DEC_ZERO).cast("double").alias("gmv")
+        F.coalesce(F.sum(as_money(F.col("item_price"))), _dec_zero()).cast("double").alias("gmv")
     )
     w = Window.partitionBy("month").orderBy(F.col("gmv").desc(), F.col("seller_id").asc_nulls_first())
     ranked = per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
@@ -193,8 +194,8 @@ def seller_customer_state_flows(fact: DataFrame, dim_seller: DataFrame, dim_cust
     joined = fact.join(sellers, "seller_id", "left").join(cust, "customer_id", "inner")
     return joined.groupBy("seller_state", "customer_state").agg(
         F.count(F.lit(1)).alias("n_items"),
-        F.coalesce(F.sum(as_money(F.col("item_price"))), _DEC_ZERO).cast("double").alias("gmv"),
-        F.coalesce(F.sum(as_money(F.col("freight_value"))), _DEC_ZERO).cast("double").alias("freight"),
+        F.coalesce(F.sum(as_money(F.col("item_price"))), _dec_zero()).cast("double").alias("gmv"),
+        F.coalesce(F.sum(as_money(F.col("freight_value"))), _dec_zero()).cast("double").alias("freight"),
         ratio(F.sum(as_money(F.col("freight_value"))), F.count("freight_value")).alias("avg_freight"),
     )
 
@@ -314,7 +315,7 @@ def payment_type_mix(payments: DataFrame) -> DataFrame:
     per = po.groupBy("payment_type").agg(
         F.sum("_n").cast("long").alias("n_payments"),
         F.count(F.lit(1)).alias("n_orders"),
-        F.coalesce(F.sum("_v"), _DEC_ZERO).alias("_total"),
+        F.coalesce(F.sum("_v"), _dec_zero()).alias("_total"),
     )
     grand = per.agg(F.sum("_total")).scalar()
     return per.select(
@@ -329,7 +330,7 @@ def installment_distribution(payments: DataFrame) -> DataFrame:
     cards = payments.where(F.col("payment_type") == F.lit("credit_card"))
     return cards.groupBy("payment_installments").agg(
         F.count(F.lit(1)).alias("n_payments"),
-        F.coalesce(F.sum(as_money(F.col("payment_value"))), _DEC_ZERO).cast("double").alias("total_value"),
+        F.coalesce(F.sum(as_money(F.col("payment_value"))), _dec_zero()).cast("double").alias("total_value"),
         ratio(F.sum(as_money(F.col("payment_value"))), F.count("payment_value")).alias("avg_value"),
     )
 
@@ -338,16 +339,16 @@ def payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
     """Orders whose clean payments differ from item value plus freight."""
     it = items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_items"),
-        (F.coalesce(F.sum(as_money(F.col("price"))), _DEC_ZERO) + F.coalesce(F.sum(as_money(F.col("freight_value"))), _DEC_ZERO)).alias("_items"),
+        (F.coalesce(F.sum(as_money(F.col("price"))), _dec_zero()) + F.coalesce(F.sum(as_money(F.col("freight_value"))), _dec_zero())).alias("_items"),
     )
     pay = payments.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_payments"),
-        F.coalesce(F.sum(as_money(F.col("payment_value"))), _DEC_ZERO).alias("_paid"),
+        F.coalesce(F.sum(as_money(F.col("payment_value"))), _dec_zero()).alias("_paid"),
     )
     both = it.join(pay, it["order_id"].eqNullSafe(pay["order_id"]), "full_outer").select(
         F.coalesce(it["order_id"], pay["order_id"]).alias("order_id"),
-        F.coalesce(F.col("_items"), _DEC_ZERO).alias("_items"),
-        F.coalesce(F.col("_paid"), _DEC_ZERO).alias("_paid"),
+        F.coalesce(F.col("_items"), _dec_zero()).alias("_items"),
+        F.coalesce(F.col("_paid"), _dec_zero()).alias("_paid"),
         F.coalesce(F.col("n_items"), F.lit(0)).cast("long").alias("n_items"),
         F.coalesce(F.col("n_payments"), F.lit(0)).cast("long").alias("n_payments"),
     )
