@@ -4,6 +4,9 @@ Spark's own string casts are lenient (they accept ``1d``, ``0x1p3``, ``inf``,
 ``5.``, ``2020-2-3`` or a ``T`` separator), so every parser first checks the
 text against the exact accepted layout and only then casts with ``try_cast``.
 Anything outside the layout becomes NULL instead of failing the job.
+
+Each parser takes a Column or a column name. Given a name it builds one SQL
+expression, which keeps plan construction for wide tables to a few calls.
 """
 
 from __future__ import annotations
@@ -28,26 +31,50 @@ TIMESTAMP_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\
 _PLAIN_INTEGER = r"\A[+-]?[0-9]+\z"
 _LONG_LIMIT = 9.2e18
 
+ColumnOrName = Column | str
+
+
+def _ref(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
 
-def number_text(col: Column) -> Column:
+def _number_text_sql(name: str) -> str:
+    return f"nullif(regexp_extract({_ref(name)}, r'{NUMBER_PATTERN}', 1), '')"
+
+
+def number_text(col: ColumnOrName) -> Column:
     """The accepted number text without outer white space, or NULL."""
+    if isinstance(col, str):
+        return F.expr(_number_text_sql(col))
     core = F.regexp_extract(col, NUMBER_PATTERN, 1)
     return F.when(core != F.lit(""), core)
 
 
-def parse_double(col: Column) -> Column:
+def parse_double(col: ColumnOrName) -> Column:
     """Text to double under the number rule; invalid text gives NULL."""
+    if isinstance(col, str):
+        return F.expr(f"try_cast({_number_text_sql(col)} AS DOUBLE)")
     return number_text(col).try_cast("double")
 
 
-def parse_number(col: Column, places: int = 2) -> Column:
+def parse_number(col: ColumnOrName, places: int = 2) -> Column:
     """Text to a double rounded half-to-even to ``places`` decimals."""
+    if isinstance(col, str):
+        scale = f"{float(10**places)}D"
+        return F.expr(f"rint(try_cast({_number_text_sql(col)} AS DOUBLE) * {scale}) / {scale} + 0D")
     return round_half_even(parse_double(col), places)
 
 
-def parse_integral(col: Column) -> Column:
+def parse_integral(col: ColumnOrName) -> Column:
     """Text to bigint: any accepted number that is integral (``'01'``, ``'3.0'``,
     ``'1e3'``); fractional, out-of-range or invalid text gives NULL."""
+    if isinstance(col, str):
+        t = _number_text_sql(col)
+        d = f"try_cast({t} AS DOUBLE)"
+        return F.expr(
+            f"coalesce(CASE WHEN {t} RLIKE r'{_PLAIN_INTEGER}' THEN try_cast({t} AS BIGINT) END, "
+            f"CASE WHEN rint({d}) = {d} AND abs({d}) < {_LONG_LIMIT}D THEN CAST({d} AS BIGINT) END)"
+        )
     core = number_text(col)
     exact = F.when(core.rlike(_PLAIN_INTEGER), core.try_cast("long"))
     value = core.try_cast("double")
@@ -58,18 +85,21 @@ def parse_integral(col: Column) -> Column:
     return F.coalesce(exact, via_double)
 
 
-def timestamp_parses(col: Column) -> Column:
-    """True when the text is a valid timestamp under the accepted layouts."""
-    return parse_timestamp(col).isNotNull()
-
-
-def parse_timestamp(col: Column) -> Column:
+def parse_timestamp(col: ColumnOrName) -> Column:
     """Text to a naive ``timestamp_ntz``. Only the two ISO layouts naming a real
     calendar date and time are accepted; padded text, other layouts, words and
     impossible dates such as ``2020-02-30`` give NULL."""
+    if isinstance(col, str):
+        ref = _ref(col)
+        return F.expr(f"CASE WHEN {ref} RLIKE r'{TIMESTAMP_PATTERN}' THEN try_cast({ref} AS TIMESTAMP_NTZ) END")
     return F.when(col.rlike(TIMESTAMP_PATTERN), col.try_cast("timestamp_ntz"))
 
 
-def parse_timestamp_strict(col: Column) -> Column:
+def timestamp_parses(col: ColumnOrName) -> Column:
+    """True when the text is a valid timestamp under the accepted layouts."""
+    return parse_timestamp(col).isNotNull()
+
+
+def parse_timestamp_strict(col: ColumnOrName) -> Column:
     """Text to ``timestamp_ntz``; text that does not parse raises (ANSI cast)."""
-    return col.cast("timestamp_ntz")
+    return (F.col(col) if isinstance(col, str) else col).cast("timestamp_ntz")

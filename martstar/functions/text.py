@@ -24,11 +24,20 @@ WHITESPACE_CLASS = (
 _EDGE_WHITESPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 
+_NA_LIST_SQL = ", ".join("'" + t + "'" for t in NA_TOKENS)
+
+
 def null_if_na(col: Column) -> Column:
     """NULL when the text is one of NA_TOKENS (or already NULL); otherwise unchanged."""
     return F.when(~col.isin(*NA_TOKENS), col)
 
 
+def null_if_na_sql(name: str) -> str:
+    """:func:`null_if_na` of column ``name`` as one SQL expression, so a wide
+    table is projected with a single call instead of one per token."""
+    return f"CASE WHEN `{name}` IN ({_NA_LIST_SQL}) THEN NULL ELSE CAST(`{name}` AS STRING) END AS `{name}`"
+
+
 def present(col: Column) -> Column:
     """True when a text value is neither NULL nor empty. ``' '`` counts as present."""
     return col.isNotNull() & (col != F.lit(""))
@@ -39,11 +48,20 @@ def strip_whitespace(col: Column) -> Column:
     return F.regexp_replace(col, _EDGE_WHITESPACE, "")
 
 
-def normalize_lower(col: Column) -> Column:
-    """Strip, then lower-case (city names). Accents are kept; NULL stays NULL."""
+def _strip_sql(name: str) -> str:
+    return "regexp_replace(`" + name.replace("`", "``") + f"`, r'{_EDGE_WHITESPACE}', '')"
+
+
+def normalize_lower(col: Column | str) -> Column:
+    """Strip, then lower-case (city names). Accents are kept; NULL stays NULL.
+    A column name gives a single SQL expression."""
+    if isinstance(col, str):
+        return F.expr(f"lower({_strip_sql(col)})")
     return F.lower(strip_whitespace(col))
 
 
-def normalize_upper(col: Column) -> Column:
+def normalize_upper(col: Column | str) -> Column:
     """Strip, then upper-case (state codes)."""
+    if isinstance(col, str):
+        return F.expr(f"upper({_strip_sql(col)})")
     return F.upper(strip_whitespace(col))

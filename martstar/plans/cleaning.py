@@ -46,8 +46,8 @@ def clean_customers(raw: DataFrame) -> DataFrame:
         "customer_id",
         "customer_unique_id",
         "customer_zip_code_prefix",
-        normalize_lower(F.col("customer_city")).alias("customer_city"),
-        normalize_upper(F.col("customer_state")).alias("customer_state"),
+        normalize_lower("customer_city").alias("customer_city"),
+        normalize_upper("customer_state").alias("customer_state"),
     )
 
 
@@ -57,8 +57,8 @@ def clean_sellers(raw: DataFrame) -> DataFrame:
     return kept.select(
         "seller_id",
         "seller_zip_code_prefix",
-        normalize_lower(F.col("seller_city")).alias("seller_city"),
-        normalize_upper(F.col("seller_state")).alias("seller_state"),
+        normalize_lower("seller_city").alias("seller_city"),
+        normalize_upper("seller_state").alias("seller_state"),
     )
 
 
@@ -69,8 +69,8 @@ def clean_products_untranslated(raw: DataFrame, keep_ord: bool = False) -> DataF
     cols = [
         "product_id",
         "product_category_name",
-        *[parse_number(F.col(c)).alias(c) for c in PRODUCT_MEASURES],
-        parse_integral(F.col("product_photos_qty")).alias("product_photos_qty"),
+        *[parse_number(c).alias(c) for c in PRODUCT_MEASURES],
+        parse_integral("product_photos_qty").alias("product_photos_qty"),
     ]
     if keep_ord:
         cols.append(ORD)
@@ -113,7 +113,7 @@ def clean_orders(raw: DataFrame, keep_ord: bool = False) -> DataFrame:
         "order_id",
         "customer_id",
         "order_status",
-        *[parse_timestamp(F.col(c)).alias(c) for c in ORDER_TIMESTAMPS],
+        *[parse_timestamp(c).alias(c) for c in ORDER_TIMESTAMPS],
     ]
     if keep_ord:
         cols.append(ORD)
@@ -127,12 +127,12 @@ def parse_order_items(raw: DataFrame) -> DataFrame:
     )
     return required.select(
         "order_id",
-        parse_integral(F.col("order_item_id")).alias("order_item_id"),
+        parse_integral("order_item_id").alias("order_item_id"),
         "product_id",
         "seller_id",
-        parse_timestamp(F.col("shipping_limit_date")).alias("shipping_limit_date"),
-        parse_number(F.col("price")).alias("price"),
-        parse_number(F.col("freight_value")).alias("freight_value"),
+        parse_timestamp("shipping_limit_date").alias("shipping_limit_date"),
+        parse_number("price").alias("price"),
+        parse_number("freight_value").alias("freight_value"),
         ORD,
     )
 
@@ -155,12 +155,12 @@ def parse_order_payments(raw: DataFrame) -> DataFrame:
     required = require_present(raw, "order_id", "payment_value")
     return required.select(
         "order_id",
-        parse_integral(F.col("payment_sequential")).alias("payment_sequential"),
+        parse_integral("payment_sequential").alias("payment_sequential"),
         "payment_type",
-        F.coalesce(parse_integral(F.col("payment_installments")), F.lit(1).cast("long")).alias(
+        F.coalesce(parse_integral("payment_installments"), F.lit(1).cast("long")).alias(
             "payment_installments"
         ),
-        parse_number(F.col("payment_value")).alias("payment_value"),
+        parse_number("payment_value").alias("payment_value"),
         ORD,
     )
 
@@ -180,9 +180,9 @@ def clean_order_reviews(raw: DataFrame) -> DataFrame:
     return kept.select(
         "review_id",
         "order_id",
-        parse_integral(F.col("review_score")).alias("review_score"),
-        parse_timestamp(F.col("review_creation_date")).alias("review_creation_date"),
-        parse_timestamp(F.col("review_answer_timestamp")).alias("review_answer_timestamp"),
+        parse_integral("review_score").alias("review_score"),
+        parse_timestamp("review_creation_date").alias("review_creation_date"),
+        parse_timestamp("review_answer_timestamp").alias("review_answer_timestamp"),
     )
 
 

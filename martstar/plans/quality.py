@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 
 from martstar.functions import parse_timestamp
 from martstar.operators.checks import (
-    WARN,
+    ForeignKey,
     RangeRule,
-    empty_and_range_issues,
-    foreign_key_issue,
-    null_key_issues,
     null_profile,
     numeric_summary,
     range_counts,
+    table_issues,
     union_issues,
 )
 from martstar.operators.relational import extra_key_rows, orphans
@@ -63,13 +61,15 @@ def _spark(tables: Mapping[str, DataFrame]) -> SparkSession:
 def validate_clean(clean: Mapping[str, DataFrame]) -> DataFrame:
     """Issue rows of the clean layer: empty tables (error), values beyond the
     range rules (warning) and item or payment rows whose order is unknown
-    (error). Reviews and products are not checked for orphans."""
+    (error). Reviews and products are not checked for orphans. Each table is
+    read once for all of its rules."""
     parts = []
     for name in CLEAN_TABLES:
-        parts.append(empty_and_range_issues(clean[name], f"clean.{name}", CLEAN_RANGE_RULES.get(name, ())))
-    for child in ("order_items", "order_payments"):
+        fks = []
+        if name in ("order_items", "order_payments"):
+            fks = [ForeignKey("order_id", clean["orders"], "order_id", "orders.order_id")]
         parts.append(
-            foreign_key_issue(clean[child], f"clean.{child}", "order_id", clean["orders"], "order_id", "orders.order_id")
+            table_issues(clean[name], f"clean.{name}", True, CLEAN_RANGE_RULES.get(name, ()), foreign_keys=fks)
         )
     return union_issues(_spark(clean), parts)
 
@@ -89,30 +89,24 @@ def validate_dwh(star: Mapping[str, DataFrame], clean: Mapping[str, DataFrame])
     """Issue rows of the star, all on ``dwh.fact_sales``: an empty fact gives a
     single ``row_count`` error; otherwise null keys and unknown customer,
     product or date members are errors, negative measures and a retention
-    below 80% of clean items are warnings. Sellers and orders are not checked."""
-    fact = star["fact_sales"]
-    parts = [
-        empty_and_range_issues(fact, FACT_TABLE, [RangeRule(c, "min", 0) for c in FACT_MEASURES]),
-        null_key_issues(fact, FACT_TABLE, FACT_KEYS),
+    below 80% of clean items are warnings. Sellers and orders are not checked.
+    The fact is read once for all rules."""
+    fks = [
+        ForeignKey(col, star[dim], col, f"{dim}.{col}")
+        for col, dim in (("customer_id", "dim_customer"), ("product_id", "dim_product"), ("date_id", "dim_date"))
     ]
-    for col, dim in (("customer_id", "dim_customer"), ("product_id", "dim_product"), ("date_id", "dim_date")):
-        parts.append(foreign_key_issue(fact, FACT_TABLE, col, star[dim], col, f"{dim}.{col}"))
-    ret = retention(fact, clean["order_items"])
-    detail = F.concat(
-        F.lit("only "), F.format_number(F.col("retention_pct"), 1), F.lit("% of clean order items reached the fact")
-    )
-    parts.append(
-        ret.where(F.col("below_threshold") & (F.col("n_fact") > 0)).select(
-            F.lit(FACT_TABLE).alias("table"),
-            F.lit("retention").alias("check"),
-            F.lit(None).cast("string").alias("column"),
-            F.lit(None).cast("string").alias("side"),
-            F.col("n_fact").alias("n_rows"),
-            F.lit(WARN).alias("level"),
-            detail.alias("detail"),
-        )
+    issues = table_issues(
+        star["fact_sales"],
+        FACT_TABLE,
+        True,
+        [RangeRule(c, "min", 0) for c in FACT_MEASURES],
+        FACT_KEYS,
+        fks,
+        retention_of=clean["order_items"],
+        retention_threshold=RETENTION_THRESHOLD,
+        retention_text="of clean order items reached the fact",
     )
-    return union_issues(_spark(star), parts)
+    return union_issues(_spark(star), [issues])
 
 
 def clean_null_profile(clean: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,10 +9,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martstar.functions.text import null_if_na
+from martstar.functions.text import null_if_na_sql
 from martstar.sources.fs import path_exists
 
 ORD = "_ord"
@@ -85,18 +84,16 @@ def as_raw_text(df: DataFrame, table: str) -> DataFrame:
     dropped, and every other value is kept byte for byte.
     """
     present_cols = set(df.columns)
-    cols = []
-    for name in RAW_COLUMNS[table]:
-        if name in present_cols:
-            cols.append(null_if_na(F.col(name).cast("string")).alias(name))
-        else:
-            cols.append(F.lit(None).cast("string").alias(name))
+    exprs = [
+        null_if_na_sql(name) if name in present_cols else f"CAST(NULL AS STRING) AS `{name}`"
+        for name in RAW_COLUMNS[table]
+    ]
     if ORD in present_cols:
-        cols.append(F.col(ORD).cast("long").alias(ORD))
+        exprs.append(f"CAST(`{ORD}` AS BIGINT) AS `{ORD}`")
     else:
         # Exports without a sequence column get one in Spark's read order.
-        cols.append(F.monotonically_increasing_id().alias(ORD))
-    return df.select(*cols)
+        exprs.append(f"monotonically_increasing_id() AS `{ORD}`")
+    return df.selectExpr(*exprs)
 
 
 def empty_raw(spark: SparkSession, table: str) -> DataFrame:
@@ -118,7 +115,9 @@ def read_raw(
     line breaks inside values (such files cannot be split across tasks).
     """
     if fmt == "parquet":
-        df = spark.read.parquet(path)
+        # The declared schema binds columns by name and spares a footer read
+        # per file while planning.
+        df = spark.read.schema(raw_schema(table)).parquet(path)
     elif fmt == "csv":
         df = (
             spark.read.option("header", True)
