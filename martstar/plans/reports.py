@@ -394,3 +394,64 @@ def price_quantiles_approx(items: DataFrame, qs: tuple[float, ...] = (0.01, 0.05
     ).where(F.col("n_prices") > 0)
     pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("_q").alias("price_q"))
     return one.select("n_prices", F.inline(pairs)).select("q", "n_prices", "price_q")
+
+
+def monthly_gmv_trend(fact: DataFrame) -> DataFrame:
+    """Per purchase month: orders, GMV, allocated payments, payment per order
+    and GMV growth against the previous month with sales (NULL for the first).
+
+    The growth window runs over one row per month, after the fact has been
+    reduced by a grouped aggregate, so its single partition holds only months.
+    """
+    po = _per_order(
+        fact.withColumn("month", month_start(F.col("date_id"))), ["month"], ("item_price", "payment_value_allocated")
+    )
+    per_month = po.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        _money_total("item_price").alias("gmv"),
+        _money_total("payment_value_allocated").alias("paid"),
+    )
+    prev = F.lag("gmv").over(Window.orderBy("month"))
+    return per_month.select(
+        "month", "n_orders", "gmv", "paid",
+        ratio(F.col("paid"), F.col("n_orders")).alias("paid_per_order"),
+        (ratio(F.col("gmv") - prev, prev) * F.lit(100.0)).alias("gmv_growth_pct"),
+    )
+
+
+def seller_delivery_lateness(fact: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller: delivered orders with both dates, those that arrived after
+    the estimate, their share, and the mean whole days late of the late ones."""
+    o = orders.where(
+        is_delivered(F.col("order_status"))
+        & F.col("order_delivered_customer_date").isNotNull()
+        & F.col("order_estimated_delivery_date").isNotNull()
+    ).select(
+        "order_id",
+        (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).alias("_late"),
+        elapsed_days(F.col("order_estimated_delivery_date"), F.col("order_delivered_customer_date")).alias("_days"),
+    )
+    pairs = fact.select("seller_id", "order_id").distinct().join(o, "order_id", "inner")
+    out = pairs.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("n_delivered"),
+        F.count_if(F.col("_late")).alias("n_late"),
+        F.avg(F.when(F.col("_late"), F.col("_days"))).alias("avg_days_late"),
+    )
+    return out.select(
+        "seller_id", "n_delivered", "n_late",
+        percent(F.col("n_late"), F.col("n_delivered")).alias("late_pct"), "avg_days_late",
+    )
+
+
+def category_review_scores(fact: DataFrame, dim_product: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per product category: reviews of orders that bought it and their mean
+    score. A review counts once per category its order bought."""
+    cats = _product_categories(dim_product)
+    order_cats = fact.select("order_id", "product_id").join(cats, "product_id", "left").select(
+        "order_id", "product_category_name"
+    ).distinct()
+    scored = reviews.where(F.col("review_score").isNotNull()).select("review_id", "order_id", "review_score")
+    joined = order_cats.join(scored, "order_id", "inner")
+    return joined.groupBy("product_category_name").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.avg("review_score").alias("avg_score")
+    )

@@ -380,3 +380,19 @@ def fact_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     streams.run(query)
     return streams.current_fact_sales(spark, table)
+
+
+# Further reports over the star.
+
+def monthly_gmv_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.monthly_gmv_trend(_wh(spark, source_dir).fact)
+
+
+def seller_delivery_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return reports.seller_delivery_lateness(wh.fact, wh.clean["orders"])
+
+
+def category_review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return reports.category_review_scores(wh.fact, wh.star["dim_product"], wh.clean["order_reviews"])
