@@ -222,6 +222,13 @@ def raw_preview(raw_table: DataFrame, n: int = 5) -> DataFrame:
     return raw_table.orderBy(F.col(ORD).asc()).limit(n)
 
 
+def _merge_null_safe(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
+    """Join on ``key`` with NULL equal to NULL, keeping one ``key`` column."""
+    r = right.withColumnRenamed(key, "_merge_key")
+    joined = left.join(r, left[key].eqNullSafe(r["_merge_key"]), how)
+    return joined.drop("_merge_key")
+
+
 def notebook_sales_flow(warehouse: Warehouse) -> DataFrame:
     """The exploratory notebook's flow, cell by cell, over the raw exports
     without cleaning: shapes after each read and merge, five-row previews, the
@@ -241,15 +248,17 @@ def notebook_sales_flow(warehouse: Warehouse) -> DataFrame:
     translation = raw["product_category_translation"].drop(ORD)
     payments = raw["order_payments"].select("order_id", parse_number(F.col("payment_value")).alias("payment_value"))
 
-    items_orders = items.drop(ORD).join(orders.drop(ORD), "order_id", "inner")
-    products_t = products.join(
-        translation.withColumnRenamed("product_category_name", "_cat"),
-        products["product_category_name"].eqNullSafe(F.col("_cat")),
-        "left",
-    ).drop("_cat")
-    merged = items_orders.join(products_t, "product_id", "left")
-    pay_totals = payments.groupBy("order_id").agg(money_sum0(F.col("payment_value")).alias("payment_value"))
-    fact = merged.join(pay_totals, "order_id", "left").select(
+    # Uncleaned keys: NULL matches NULL in the merges, and grouping skips NULL
+    # order ids, as the exploratory flow's data-frame merges do.
+    items_orders = _merge_null_safe(items.drop(ORD), orders.drop(ORD), "order_id", "inner")
+    products_t = _merge_null_safe(products, translation, "product_category_name", "left")
+    merged = _merge_null_safe(items_orders, products_t, "product_id", "left")
+    pay_totals = (
+        payments.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(money_sum0(F.col("payment_value")).alias("payment_value"))
+    )
+    fact = _merge_null_safe(merged, pay_totals, "order_id", "left").select(
         "*",
         is_delivered(F.col("order_status")).alias("is_delivered"),
         is_canceled(F.col("order_status")).alias("is_canceled"),

@@ -178,3 +178,18 @@ def test_on_time_flags(spark, delivered, estimated, nullable, strict):
     )
     row = df.select(on_time(F.col("a"), F.col("b")).alias("n"), on_time_strict(F.col("a"), F.col("b")).alias("s")).first()
     assert (row["n"], row["s"]) == (nullable, strict)
+
+
+NUMBER_CASES = ["149.90", " 45.00", "1e3", "-0.001", "0.125", "abc", "12,50", "5.", None, "3.0", "01", "2.5", "cinco", "4 "]
+TIME_CASES = ["2023-01-10 10:00:00", "2023-01-10", "2020-02-30 08:15:00", "31/12/2020 10:00", " 2023-01-10", None]
+TEXT_CASES = ["  RIO DE JANEIRO  ", "\tSão Paulo\n", "\x1cX\x1f", None, " "]
+
+
+@pytest.mark.parametrize("fn, cases", [
+    (parse_number, NUMBER_CASES), (parse_integral, NUMBER_CASES), (parse_timestamp, TIME_CASES),
+    (normalize_lower, TEXT_CASES), (normalize_upper, TEXT_CASES),
+])
+def test_name_and_column_forms_agree(spark, fn, cases):
+    df = spark.createDataFrame([(c,) for c in cases], "v string")
+    rows = df.select(fn("v").alias("by_name"), fn(F.col("v")).alias("by_column")).collect()
+    assert all(r["by_name"] == r["by_column"] for r in rows)

@@ -117,3 +117,28 @@ def test_source_shapes_and_preview(spark):
     raw = spark.read.parquet(os.path.join(data_dir("sf0.001"), SOURCE_FILES["order_items"] + ".parquet"))
     preview = jobs.raw_preview(raw).collect()
     assert [r["_ord"] for r in preview] == sorted(r["_ord"] for r in raw.orderBy("_ord").limit(5).collect())
+
+
+def test_notebook_flow_shapes_match_a_direct_count(spark):
+    from martstar.plans.model import Warehouse
+    from support import duck_connection
+
+    source = data_dir("sf0.001")
+    rows = jobs.notebook_sales_flow(Warehouse.from_dir(spark, source)).collect()
+    shapes = {(r["step"], r["metric"]): r["value"] for r in rows if r["metric"] in ("rows", "columns")}
+    con = duck_connection(source)
+    na = "('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')"
+
+    def key(col):
+        return f"CASE WHEN {col} IN {na} THEN NULL ELSE {col} END"
+
+    direct = con.sql(
+        f"SELECT count(*) FROM raw_order_items i JOIN raw_orders o ON {key('i.order_id')} IS NOT DISTINCT FROM {key('o.order_id')}"
+    ).fetchall()[0][0]
+    assert shapes[("items_with_orders", "rows")] == direct
+    assert shapes[("orders", "rows")] == con.sql("SELECT count(*) FROM raw_orders").fetchall()[0][0]
+    assert shapes[("with_payments", "rows")] == shapes[("items_orders_products", "rows")]
+    kpis = {r["metric"]: r["value"] for r in rows if r["step"] == "kpis"}
+    assert set(kpis) == {"gmv", "revenue", "total_orders", "cancellation_rate", "on_time_delivery", "aov", "total_freight"}
+    previews = [r for r in rows if r["metric"] == "preview_row"]
+    assert len([r for r in previews if r["step"] == "order_items"]) == 5
