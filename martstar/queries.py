@@ -333,7 +333,11 @@ def price_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
 def stored_layer(spark: SparkSession, source_dir: str, layer: str) -> dict[str, DataFrame]:
     """The tables a job wrote for ``source_dir`` (raw, clean or dwh)."""
     tables = {"raw": RAW_TABLES, "clean": cleaning.CLEAN_TABLES, "dwh": star.STAR_TABLES}[layer]
-    return read_layer(spark, default_target(spark, source_dir), layer, tables)
+    stored = read_layer(spark, default_target(spark, source_dir), layer, tables)
+    if layer == "dwh":
+        # The fact is stored partitioned by day; put its columns back in order.
+        stored["fact_sales"] = stored["fact_sales"].select(*star.FACT_COLUMNS)
+    return stored
 
 
 # Streams over the raw exports of ``source_dir``. Each keeps its checkpoint and

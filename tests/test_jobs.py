@@ -142,3 +142,16 @@ def test_notebook_flow_shapes_match_a_direct_count(spark):
     assert set(kpis) == {"gmv", "revenue", "total_orders", "cancellation_rate", "on_time_delivery", "aov", "total_freight"}
     previews = [r for r in rows if r["metric"] == "preview_row"]
     assert len([r for r in previews if r["step"] == "order_items"]) == 5
+
+
+def test_stored_fact_is_partitioned_by_day(spark, tmp_path):
+    from martstar.plans.model import Warehouse
+    from martstar.plans.star import FACT_COLUMNS
+
+    target = str(tmp_path / "wh")
+    jobs.warehouse_load(spark, source_paths(data_dir("sf0.001")), target)
+    folders = [p for p in os.listdir(os.path.join(target, "dwh", "fact_sales")) if p.startswith("date_id=")]
+    assert len(folders) > 1
+    stored = read_layer(spark, target, "dwh", ["fact_sales"])["fact_sales"].select(*FACT_COLUMNS)
+    built = Warehouse.from_dir(spark, data_dir("sf0.001")).fact
+    assert sorted(map(tuple, stored.collect()), key=repr) == sorted(map(tuple, built.collect()), key=repr)
