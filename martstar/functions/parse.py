@@ -11,7 +11,9 @@ expression, which keeps plan construction for wide tables to a few calls.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martstar.functions.numeric import round_half_even
@@ -85,6 +87,31 @@ def parse_integral(col: ColumnOrName) -> Column:
     return F.coalesce(exact, via_double)
 
 
+TEXT_PREFIX = "_num_"
+
+
+def with_number_texts(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add ``_num_<name>``, the accepted number text of each column, so that
+    several parsers of one value share a single regular-expression match."""
+    return df.select("*", *[F.expr(_number_text_sql(n)).alias(TEXT_PREFIX + n) for n in names])
+
+
+def integral_of_text(name: str) -> Column:
+    """:func:`parse_integral` of a column added by :func:`with_number_texts`."""
+    t = _ref(TEXT_PREFIX + name)
+    d = f"try_cast({t} AS DOUBLE)"
+    return F.expr(
+        f"coalesce(CASE WHEN {t} RLIKE r'{_PLAIN_INTEGER}' THEN try_cast({t} AS BIGINT) END, "
+        f"CASE WHEN rint({d}) = {d} AND abs({d}) < {_LONG_LIMIT}D THEN CAST({d} AS BIGINT) END)"
+    )
+
+
+def number_of_text(name: str, places: int = 2) -> Column:
+    """:func:`parse_number` of a column added by :func:`with_number_texts`."""
+    scale = f"{float(10**places)}D"
+    return F.expr(f"rint(try_cast({_ref(TEXT_PREFIX + name)} AS DOUBLE) * {scale}) / {scale} + 0D")
+
+
 def parse_timestamp(col: ColumnOrName) -> Column:
     """Text to a naive ``timestamp_ntz``. Only the two ISO layouts naming a real
     calendar date and time are accepted; padded text, other layouts, words and

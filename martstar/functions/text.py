@@ -21,7 +21,12 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
-_EDGE_WHITESPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters as WHITESPACE_CLASS, listed for Spark's btrim.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 _NA_LIST_SQL = ", ".join("'" + t + "'" for t in NA_TOKENS)
@@ -43,25 +48,17 @@ def present(col: Column) -> Column:
     return col.isNotNull() & (col != F.lit(""))
 
 
-def strip_whitespace(col: Column) -> Column:
+def strip_whitespace(col: Column | str) -> Column:
     """Remove leading and trailing white space of any kind; inner spaces stay."""
-    return F.regexp_replace(col, _EDGE_WHITESPACE, "")
-
-
-def _strip_sql(name: str) -> str:
-    return "regexp_replace(`" + name.replace("`", "``") + f"`, r'{_EDGE_WHITESPACE}', '')"
+    c = F.col(col) if isinstance(col, str) else col
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def normalize_lower(col: Column | str) -> Column:
-    """Strip, then lower-case (city names). Accents are kept; NULL stays NULL.
-    A column name gives a single SQL expression."""
-    if isinstance(col, str):
-        return F.expr(f"lower({_strip_sql(col)})")
+    """Strip, then lower-case (city names). Accents are kept; NULL stays NULL."""
     return F.lower(strip_whitespace(col))
 
 
 def normalize_upper(col: Column | str) -> Column:
     """Strip, then upper-case (state codes)."""
-    if isinstance(col, str):
-        return F.expr(f"upper({_strip_sql(col)})")
     return F.upper(strip_whitespace(col))

@@ -13,13 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martstar.functions import (
-    normalize_lower,
-    normalize_upper,
-    parse_integral,
-    parse_number,
-    parse_timestamp,
-)
+from martstar.functions import normalize_lower, normalize_upper, parse_timestamp
+from martstar.functions.parse import integral_of_text, number_of_text, with_number_texts
 from martstar.operators.relational import ORD, keep_first, require_present
 
 ORDER_TIMESTAMPS = (
@@ -66,11 +61,12 @@ def clean_products_untranslated(raw: DataFrame, keep_ord: bool = False) -> DataF
     """Products with an id, first row per ``product_id``, measures parsed to
     2-place numbers and the photo count to an integer. One row per product."""
     kept = keep_first(require_present(raw, "product_id"), ["product_id"])
+    kept = with_number_texts(kept, [*PRODUCT_MEASURES, "product_photos_qty"])
     cols = [
         "product_id",
         "product_category_name",
-        *[parse_number(c).alias(c) for c in PRODUCT_MEASURES],
-        parse_integral("product_photos_qty").alias("product_photos_qty"),
+        *[number_of_text(c).alias(c) for c in PRODUCT_MEASURES],
+        integral_of_text("product_photos_qty").alias("product_photos_qty"),
     ]
     if keep_ord:
         cols.append(ORD)
@@ -125,14 +121,15 @@ def parse_order_items(raw: DataFrame) -> DataFrame:
     required = require_present(raw, "order_id", "price", "freight_value").where(
         F.col("order_item_id").isNotNull()
     )
-    return required.select(
+    texts = with_number_texts(required, ["order_item_id", "price", "freight_value"])
+    return texts.select(
         "order_id",
-        parse_integral("order_item_id").alias("order_item_id"),
+        integral_of_text("order_item_id").alias("order_item_id"),
         "product_id",
         "seller_id",
         parse_timestamp("shipping_limit_date").alias("shipping_limit_date"),
-        parse_number("price").alias("price"),
-        parse_number("freight_value").alias("freight_value"),
+        number_of_text("price").alias("price"),
+        number_of_text("freight_value").alias("freight_value"),
         ORD,
     )
 
@@ -153,14 +150,15 @@ def clean_order_items(raw: DataFrame, keep_ord: bool = False) -> DataFrame:
 def parse_order_payments(raw: DataFrame) -> DataFrame:
     """Payment lines with order and value, parsed; missing instalments are 1."""
     required = require_present(raw, "order_id", "payment_value")
-    return required.select(
+    texts = with_number_texts(required, ["payment_sequential", "payment_installments", "payment_value"])
+    return texts.select(
         "order_id",
-        parse_integral("payment_sequential").alias("payment_sequential"),
+        integral_of_text("payment_sequential").alias("payment_sequential"),
         "payment_type",
-        F.coalesce(parse_integral("payment_installments"), F.lit(1).cast("long")).alias(
+        F.coalesce(integral_of_text("payment_installments"), F.lit(1).cast("long")).alias(
             "payment_installments"
         ),
-        parse_number("payment_value").alias("payment_value"),
+        number_of_text("payment_value").alias("payment_value"),
         ORD,
     )
 
@@ -177,10 +175,11 @@ def clean_order_reviews(raw: DataFrame) -> DataFrame:
     """Reviews with review and order ids, first row per ``review_id`` alone,
     score and two dates parsed. Out-of-range scores stay."""
     kept = keep_first(require_present(raw, "review_id", "order_id"), ["review_id"])
+    kept = with_number_texts(kept, ["review_score"])
     return kept.select(
         "review_id",
         "order_id",
-        parse_integral("review_score").alias("review_score"),
+        integral_of_text("review_score").alias("review_score"),
         parse_timestamp("review_creation_date").alias("review_creation_date"),
         parse_timestamp("review_answer_timestamp").alias("review_answer_timestamp"),
     )
