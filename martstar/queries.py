@@ -335,7 +335,7 @@ def stored_layer(spark: SparkSession, source_dir: str, layer: str) -> dict[str,
     tables = {"raw": RAW_TABLES, "clean": cleaning.CLEAN_TABLES, "dwh": star.STAR_TABLES}[layer]
     stored = read_layer(spark, default_target(spark, source_dir), layer, tables)
     if layer == "dwh":
-        # The fact is stored partitioned by day; put its columns back in order.
+        # The fact is stored partitioned by purchase month; keep its own columns.
         stored["fact_sales"] = stored["fact_sales"].select(*star.FACT_COLUMNS)
     return stored
 

@@ -144,13 +144,13 @@ def test_notebook_flow_shapes_match_a_direct_count(spark):
     assert len([r for r in previews if r["step"] == "order_items"]) == 5
 
 
-def test_stored_fact_is_partitioned_by_day(spark, tmp_path):
+def test_stored_fact_is_partitioned_by_month(spark, tmp_path):
     from martstar.plans.model import Warehouse
     from martstar.plans.star import FACT_COLUMNS
 
     target = str(tmp_path / "wh")
     jobs.warehouse_load(spark, source_paths(data_dir("sf0.001")), target)
-    folders = [p for p in os.listdir(os.path.join(target, "dwh", "fact_sales")) if p.startswith("date_id=")]
+    folders = [p for p in os.listdir(os.path.join(target, "dwh", "fact_sales")) if p.startswith("purchase_month=")]
     assert len(folders) > 1
     stored = read_layer(spark, target, "dwh", ["fact_sales"])["fact_sales"].select(*FACT_COLUMNS)
     built = Warehouse.from_dir(spark, data_dir("sf0.001")).fact
