@@ -10,9 +10,8 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
-
 from martstar import queries
+from martstar.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -25,7 +24,7 @@ def main(argv: list[str] | None = None) -> None:
     fn = getattr(queries, args.query, None)
     if fn is None or args.query.startswith("_") or not callable(fn):
         parser.error(f"unknown query: {args.query}")
-    spark = SparkSession.builder.appName(f"martstar-{args.query}").getOrCreate()
+    spark = build_session(f"martstar-{args.query}")
     df = fn(spark, args.source_dir)
     if args.output:
         df.write.mode("overwrite").parquet(args.output)
