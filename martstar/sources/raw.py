@@ -137,10 +137,12 @@ def read_raw_tables(
     paths: Mapping[str, str | None],
     fmt: str = "parquet",
     multiline: bool = False,
+    tables: tuple[str, ...] = RAW_TABLES,
 ) -> dict[str, DataFrame]:
-    """Read every raw table; an absent or unset source gives an empty table."""
+    """Read the raw tables (all eight by default); an absent or unset source
+    gives an empty table."""
     out: dict[str, DataFrame] = {}
-    for table in RAW_TABLES:
+    for table in tables:
         path = paths.get(table)
         if path is None or not path_exists(spark, path):
             out[table] = empty_raw(spark, table)
