@@ -35,7 +35,7 @@ from martstar.sources.layers import (
     read_jdbc_table,
     read_layer,
     row_counts,
-    stored_row_counts,
+    counts_frame,
     write_jdbc_table,
     write_layer,
 )
@@ -66,8 +66,7 @@ def raw_ingest(
     and replace the raw layer under ``target``. An absent source gives an empty
     table. Returns ``(table, n_rows)`` read back from the written layer."""
     raw = read_raw_tables(spark, paths, fmt, multiline)
-    write_layer(raw, target, RAW_LAYER)
-    return stored_row_counts(spark, target, RAW_LAYER, RAW_TABLES)
+    return counts_frame(spark, write_layer(raw, target, RAW_LAYER))
 
 
 def gate_clean(clean: Mapping[str, DataFrame]) -> DataFrame:
@@ -89,8 +88,8 @@ def load_clean(raw: Mapping[str, DataFrame], target: str) -> tuple[dict[str, Dat
     except Exception:
         _unpersist(clean)
         raise
-    write_layer(clean, target, CLEAN_LAYER)
-    return clean, stored_row_counts(clean_session(clean), target, CLEAN_LAYER, cleaning.CLEAN_TABLES)
+    written = write_layer(clean, target, CLEAN_LAYER)
+    return clean, counts_frame(clean_session(clean), written)
 
 
 def load_star(clean: Mapping[str, DataFrame], target: str) -> DataFrame:
@@ -98,10 +97,10 @@ def load_star(clean: Mapping[str, DataFrame], target: str) -> DataFrame:
     tables = _persist(star.star_schema(clean))
     try:
         gate_star(tables, clean)
-        write_layer(tables, target, STAR_LAYER)
+        written = write_layer(tables, target, STAR_LAYER)
     finally:
         _unpersist(tables)
-    return stored_row_counts(clean_session(clean), target, STAR_LAYER, star.STAR_TABLES)
+    return counts_frame(clean_session(clean), written)
 
 
 def clean_session(tables: Mapping[str, DataFrame]) -> SparkSession:
