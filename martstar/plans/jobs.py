@@ -9,6 +9,7 @@ layer (and any later one) is written.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 from functools import reduce
 
@@ -46,8 +47,19 @@ log = logging.getLogger(__name__)
 RAW_LAYER, CLEAN_LAYER, STAR_LAYER = "raw", "clean", "dwh"
 
 
-def _persist(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    return {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in tables.items()}
+def _persist(tables: Mapping[str, DataFrame], parallel: int = 8) -> dict[str, DataFrame]:
+    """Persist every table and fill the caches with concurrent jobs, so that
+    the gate and the writes read each table's rows once computed."""
+
+    def fill(df: DataFrame) -> DataFrame:
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.count()
+        return cached
+
+    workers = max(1, min(parallel, len(tables)))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {k: pool.submit(fill, v) for k, v in tables.items()}
+        return {k: f.result() for k, f in futures.items()}
 
 
 def _unpersist(tables: Mapping[str, DataFrame]) -> None:
