@@ -6,6 +6,7 @@ the row's position in the export and decides which duplicate is kept later.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql import types as T
 from martstar.functions.text import null_if_na_sql
 from martstar.sources.fs import path_exists
 
+log = logging.getLogger(__name__)
+
 ORD = "_ord"
 
 # Business columns of each raw table, in export order.
@@ -145,6 +148,7 @@ def read_raw_tables(
     for table in tables:
         path = paths.get(table)
         if path is None or not path_exists(spark, path):
+            log.warning("source for %s not found (%s); loading it as an empty table", table, path)
             out[table] = empty_raw(spark, table)
         else:
             out[table] = read_raw(spark, path, table, fmt, multiline)
