@@ -62,14 +62,6 @@ def extra_key_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def null_safe_join_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    """Equality on each (left, right) column pair with NULL matching NULL."""
-    cond = F.lit(True)
-    for lc, rc in pairs:
-        cond = cond & left[lc].eqNullSafe(right[rc])
-    return cond
-
-
 def orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """Child rows whose ``child_col`` value does not occur in ``parent_col``.
 
