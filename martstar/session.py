@@ -19,11 +19,12 @@ RECOMMENDED: dict[str, str] = {
 
 
 def build_session(app_name: str = "martstar", **overrides: str) -> SparkSession:
-    """A session with the recommended settings; ``overrides`` win over them and
-    settings already given to the builder (e.g. by spark-submit) are kept."""
-    builder = SparkSession.builder.appName(app_name)
-    spark = builder.getOrCreate()
+    """A session with the recommended settings. ``overrides`` win over them,
+    and a setting given at launch (spark-submit ``--conf``, the builder, or
+    ``spark-defaults.conf``) is kept as given."""
+    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    launched = spark.sparkContext.getConf()
     for key, value in {**RECOMMENDED, **overrides}.items():
-        if key in overrides or spark.conf.get(key, None) in (None, ""):
+        if key in overrides or not launched.contains(key):
             spark.conf.set(key, value)
     return spark
