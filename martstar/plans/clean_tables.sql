@@ -91,7 +91,7 @@ num_items AS (
          regexp_extract(price, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*([+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*$', 1) AS p,
          regexp_extract(freight_value, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*([+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*$', 1) AS f
   FROM na_order_items
-  WHERE order_id IS NOT NULL AND order_id <> '' AND order_item_id IS NOT NULL
+  WHERE order_id IS NOT NULL AND order_id <> '' AND order_item_id IS NOT NULL AND order_item_id <> ''
     AND price IS NOT NULL AND price <> '' AND freight_value IS NOT NULL AND freight_value <> ''
 ),
 parsed_items AS (

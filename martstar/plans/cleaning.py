@@ -118,9 +118,7 @@ def clean_orders(raw: DataFrame, keep_ord: bool = False) -> DataFrame:
 
 def parse_order_items(raw: DataFrame) -> DataFrame:
     """Item lines that carry order, item number, price and freight, parsed."""
-    required = require_present(raw, "order_id", "price", "freight_value").where(
-        F.col("order_item_id").isNotNull()
-    )
+    required = require_present(raw, "order_id", "order_item_id", "price", "freight_value")
     texts = with_number_texts(required, ["order_item_id", "price", "freight_value"])
     return texts.select(
         "order_id",

@@ -170,3 +170,8 @@ def test_raw_text_projection_maps_tokens_and_adds_missing_columns(spark):
     out = as_raw_text(df, "orders").first()
     assert out["order_status"] is None and out["customer_id"] == " NA"
     assert out["order_approved_at"] is None and out["_ord"] == 3
+
+
+def test_items_need_an_item_number_that_is_not_empty(spark):
+    df = raw(spark, "order_items", {}, {"order_id": "o2", "order_item_id": ""})
+    assert [r["order_id"] for r in cleaning.clean_order_items(df).collect()] == ["o1"]
