@@ -155,3 +155,17 @@ def test_stored_fact_is_partitioned_by_month(spark, tmp_path):
     stored = read_layer(spark, target, "dwh", ["fact_sales"])["fact_sales"].select(*FACT_COLUMNS)
     built = Warehouse.from_dir(spark, data_dir("sf0.001")).fact
     assert sorted(map(tuple, stored.collect()), key=repr) == sorted(map(tuple, built.collect()), key=repr)
+
+
+def test_partitioned_database_read(spark):
+    from martstar.plans.model import Warehouse
+    from martstar.sources.layers import read_jdbc_table
+
+    wh = Warehouse.from_dir(spark, data_dir("sf0.001"))
+    url = f"jdbc:derby:memory:martstar_read_{uuid.uuid4().hex[:8]};create=true"
+    jobs.star_export_database(wh.star, wh.clean, url)
+    whole = read_jdbc_table(spark, url, "dwh", "fact_sales")
+    split = read_jdbc_table(spark, url, "dwh", "fact_sales", partition_column="ORDER_ITEM_COUNT",
+                            lower_bound=1, upper_bound=10, num_partitions=4)
+    assert split.rdd.getNumPartitions() == 4
+    assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
