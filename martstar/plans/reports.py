@@ -455,3 +455,28 @@ def category_review_scores(fact: DataFrame, dim_product: DataFrame, reviews: Dat
     return joined.groupBy("product_category_name").agg(
         F.count(F.lit(1)).alias("n_reviews"), F.avg("review_score").alias("avg_score")
     )
+
+
+def customer_cohorts(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Buyers (``customer_unique_id``) grouped by the month of their first
+    purchase in the fact: per cohort and month offset, how many of them bought,
+    the cohort's size and that share. Offset 0 is the cohort month itself."""
+    cust = dim_customer.select("customer_id", "customer_unique_id").where(F.col("customer_unique_id").isNotNull())
+    active = (
+        fact.select("customer_id", month_start(F.col("date_id")).alias("month"))
+        .join(cust, "customer_id", "inner")
+        .groupBy("customer_unique_id", "month")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    first = active.groupBy("customer_unique_id").agg(F.min("month").alias("cohort_month"))
+    offset = (F.year("month") * 12 + F.month("month")) - (F.year("cohort_month") * 12 + F.month("cohort_month"))
+    per = (
+        active.join(first, "customer_unique_id", "inner")
+        .groupBy("cohort_month", offset.cast("int").alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("n_buyers"))
+    )
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return per.join(sizes, "cohort_month", "inner").select(
+        "cohort_month", "months_since", "n_buyers", "cohort_size",
+        percent(F.col("n_buyers"), F.col("cohort_size")).alias("retention_pct"),
+    )

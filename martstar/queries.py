@@ -400,3 +400,8 @@ def seller_delivery_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
 def category_review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     return reports.category_review_scores(wh.fact, wh.star["dim_product"], wh.clean["order_reviews"])
+
+
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return reports.customer_cohorts(wh.fact, wh.star["dim_customer"])
