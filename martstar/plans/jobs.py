@@ -101,7 +101,7 @@ def load_clean(raw: Mapping[str, DataFrame], target: str) -> tuple[dict[str, Dat
         _unpersist(clean)
         raise
     written = write_layer(clean, target, CLEAN_LAYER)
-    return clean, counts_frame(clean_session(clean), written)
+    return clean, counts_frame(session_of(clean), written)
 
 
 def load_star(clean: Mapping[str, DataFrame], target: str) -> DataFrame:
@@ -112,10 +112,10 @@ def load_star(clean: Mapping[str, DataFrame], target: str) -> DataFrame:
         written = write_layer(tables, target, STAR_LAYER)
     finally:
         _unpersist(tables)
-    return counts_frame(clean_session(clean), written)
+    return counts_frame(session_of(clean), written)
 
 
-def clean_session(tables: Mapping[str, DataFrame]) -> SparkSession:
+def session_of(tables: Mapping[str, DataFrame]) -> SparkSession:
     return next(iter(tables.values())).sparkSession
 
 
@@ -205,7 +205,7 @@ def star_export_database(
             write_jdbc_table(tables[name], url, schema, name, properties)
     finally:
         _unpersist(tables)
-    spark = clean_session(star_tables)
+    spark = session_of(star_tables)
     stored = {name: read_jdbc_table(spark, url, schema, name, properties) for name in star.STAR_TABLES}
     return row_counts(stored)
 
