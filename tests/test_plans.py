@@ -10,6 +10,7 @@ BATCH = [
     "clean_order_reviews", "dim_date", "dim_order", "dim_product", "fact_sales", "wide_sales", "sales_kpis",
     "price_statistics", "price_outliers", "wide_quality_report", "validate_clean", "validate_dwh",
     "daily_sales", "seller_performance", "customer_state_sales", "top_sellers_by_month", "payment_reconciliation",
+    "monthly_gmv_trend", "seller_delivery_lateness", "category_review_scores", "customer_cohorts",
 ]
 
 
