@@ -10,11 +10,12 @@
 3. The remaining pairs are confirmed on the full shingle sets, and confirmed
    links are joined to components.
 
-A band may hold very many classes, so not all its pairs are listed. At first a
+A band may hold very many classes, so its pairs are never listed. At first a
 band's classes meet only its first one, which links most groups of copies at
-once. Later rounds look only at classes of one band that are still in
-different components, and at more and more partners of each, until no
-candidate is left.
+once. Then only bands that still hold several components matter. There, the
+classes outside the largest component are compared with all others on their full
+sets, by one matrix product per block of classes, and a single link for each
+two components found alike is passed on. Large bands are dealt out in pairs of blocks.
 
 A text with fewer words than a shingle is one shingle by itself. Texts without
 words, and null, are linked with nothing. A doc_id names one document: repeated
@@ -38,6 +39,8 @@ SHINGLE = 5
 SIMILARITY = 80
 BANDS, ROWS = 30, 4
 SKETCH_BITS = 512
+#: Classes of a band that are compared in one task, at most (about twice as many where a band has more).
+BLOCK = 2000
 #: Pairs whose estimate is lower than the threshold by more than this aren't checked (4.5 standard errors).
 MARGIN = 0.165
 
@@ -95,53 +98,84 @@ def _most_flips(similarity: int) -> int:
     return int(np.ceil(expected + 2))
 
 
-def _candidates(most_flips: int, partners: int) -> Callable:
-    """Pairs to check among the classes of each band (rows are sorted by band).
+def _bands(batches: Iterator[pa.RecordBatch], group: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of whole groups (rows come sorted by ``group``), with the bounds of the groups in them."""
+    rest = None
+    for batch in (*batches, None):
+        table = rest if batch is None else pa.Table.from_batches([batch])
+        if batch is not None and rest is not None:
+            table = pa.concat_tables([rest, table])
+        if not table:
+            continue
+        change = np.zeros(len(table) - 1, dtype=bool)
+        for name in group:
+            column = table.column(name).to_numpy()
+            change |= column[1:] != column[:-1]
+        bounds = np.concatenate([[0], np.flatnonzero(change) + 1, [len(table)]])
+        if batch is not None:
+            rest = table.slice(int(bounds[-2]))
+            table, bounds = table.slice(0, int(bounds[-2])), bounds[:-1]
+        if len(table):
+            yield table, bounds
 
-    With ``partners`` 0 a band's classes meet its first one. Otherwise each class outside the band's
-    largest component meets its closest ``partners`` classes of other components; ``more`` tells
-    that it has others."""
+
+def _sketches(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint64).reshape(len(table), -1)
+
+
+def _first_partners(most_flips: int) -> Callable:
+    """Pairs of each band's first class with those that its sketch is close to."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            table = pa.table(batch) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
-            band = table.column("band").to_numpy()
-            cut = int(np.searchsorted(band, band[-1]))
-            rest = table.slice(cut)
-            if cut:
-                yield pairs(table.slice(0, cut))
-        if rest is not None:
-            yield pairs(rest)
-
-    def pairs(table: pa.Table) -> pa.RecordBatch:
-        band, rep, component = (table.column(name).to_numpy() for name in ("band", "rep", "component"))
-        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint64).reshape(len(rep), -1)
-        starts = np.flatnonzero(np.append(True, band[1:] != band[:-1]))
-        ends = np.append(starts[1:], len(band))
-        left, right, more = [], [], []
-        if partners == 0:
-            first = np.repeat(starts, ends - starts)
-            flips = np.bitwise_count(sketch ^ sketch[first]).sum(axis=1)
-            near = (rep != rep[first]) & (flips <= most_flips)
-            left, right, more = [rep[first][near]], [rep[near]], [np.zeros(near.sum(), dtype=bool)]
-        else:
-            for start, end in zip(starts.tolist(), ends.tolist()):
+        for table, bounds in _bands(batches, ["band"]):
+            rep, sketch = table.column("rep").to_numpy(), _sketches(table)
+            first = np.repeat(bounds[:-1], np.diff(bounds))
+            near = (rep != rep[first]) & (np.bitwise_count(sketch ^ sketch[first]).sum(axis=1) <= most_flips)
+            yield pa.record_batch({"a": pa.array(rep[first][near]), "b": pa.array(rep[near])})
+
+    return run
+
+
+def _rest_links(most_flips: int, similarity: int) -> Callable:
+    """Links between the components of each group, one for each two of them, found on full shingle sets."""
+
+    def linked(shingles: list[np.ndarray], some: np.ndarray, others: np.ndarray) -> np.ndarray:
+        chosen = np.concatenate([some, others])
+        sizes = np.array([len(shingles[at]) for at in chosen])
+        _, word, count = np.unique(np.concatenate([shingles[at] for at in chosen]), return_inverse=True, return_counts=True)
+        row = np.repeat(np.arange(len(chosen)), sizes)
+        common = count[word] > 1
+        column = (np.cumsum(count > 1) - 1)[word[common]]
+        held = np.zeros((len(chosen), int((count > 1).sum())), dtype=np.float32)
+        held[row[common], column] = 1
+        shared = held[:len(some)] @ held[len(some):].T
+        union = sizes[:len(some), None] + sizes[None, len(some):] - shared
+        return 100 * shared >= similarity * union
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in _bands(batches, ["band", "block", "other"]):
+            rep, component, sketch = table.column("rep").to_numpy(), table.column("component").to_numpy(), _sketches(table)
+            sets = table.column("shingles").combine_chunks()
+            links = set()
+            for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                 own = component[start:end]
-                if end - start < 2 or (own == own[0]).all():
-                    continue
                 names, sizes = np.unique(own, return_counts=True)
-                for at in np.flatnonzero(own != names[sizes.argmax()]) + start:
-                    flips = np.bitwise_count(sketch[start:end] ^ sketch[at]).sum(axis=1)
-                    near = np.flatnonzero((own != component[at]) & (flips <= most_flips))
-                    chosen = near[np.argsort(flips[near], kind="stable")[:partners]] + start
-                    left.append(np.full(len(chosen), rep[at]))
-                    right.append(rep[chosen])
-                    more.append(np.full(len(chosen), len(near) > partners))
-        join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, dtype=kind)
-        left, right = join(left, np.int64), join(right, np.int64)
-        return pa.record_batch({"a": pa.array(np.minimum(left, right)), "b": pa.array(np.maximum(left, right)),
-                                "more": pa.array(join(more, bool))})
+                if len(names) < 2:
+                    continue
+                shingles = [np.frombuffer(one.as_buffer(), dtype=np.uint64) for one in sets.slice(start, end - start)]
+                outside = np.flatnonzero(own != names[sizes.argmax()])
+                for some in np.split(outside, range(64, len(outside), 64)):
+                    near = np.zeros(end - start, dtype=bool)
+                    for at in some:
+                        flips = np.bitwise_count(sketch[start:end] ^ sketch[start + at]).sum(axis=1)
+                        near |= (flips <= most_flips) & (own != own[at])
+                    near = np.flatnonzero(near)
+                    for others in np.split(near, range(256, len(near), 256)) if len(near) else ():
+                        for one, other in zip(*np.nonzero(linked(shingles, some, others))):
+                            one, other = some[one], others[other]
+                            if own[one] != own[other]:
+                                links.add((int(min(own[one], own[other])), int(max(own[one], own[other]))))
+            yield pa.record_batch({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     return run
 
@@ -188,38 +222,33 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, similarity: i
     sets = kept(texts.withColumnRenamed("doc_id", "rep").join(needed, "rep").dropDuplicates(["rep"])
                 .mapInArrow(_sets(shingle), "rep long, shingles binary"))
     most_flips = _most_flips(similarity)
-    components = needed.select(F.col("rep").alias("node"), F.col("rep").alias("component"))
-    links = checked = None
-    partners = 0
-    while True:
-        located = meeting.join(components, F.col("rep") == F.col("node")).select("band", "rep", "component", "sketch")
-        if partners:
-            open_bands = located.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            located = located.join(open_bands.where("low < high").select("band"), "band")
-        found = kept(located.repartition("band").sortWithinPartitions("band", "rep")
-                     .mapInArrow(_candidates(most_flips, partners), "a long, b long, more boolean")
-                     .groupBy("a", "b").agg(F.max("more").alias("more")))
-        pairs = found.select("a", "b") if checked is None else found.select("a", "b").join(checked, ["a", "b"], "left_anti")
-        verdicts = kept(pairs.join(sets.select(F.col("rep").alias("a"), F.col("shingles").alias("set_a")), "a")
-                        .join(sets.select(F.col("rep").alias("b"), F.col("shingles").alias("set_b")), "b")
-                        .select("a", "b", "set_a", "set_b")
-                        .mapInArrow(_confirm(similarity), "a long, b long, linked boolean"))
-        new_links = verdicts.where("linked").select("a", "b")
-        more = bool(found.where("more").take(1))
-        grown = bool(new_links.take(1))
-        if partners and not more and not grown:
-            break
-        if grown:
-            links = new_links if links is None else links.union(new_links)
-            joined = kept(connected_components(links))
-            components = (needed.join(joined, F.col("rep") == F.col("node"), "left")
-                          .select(F.col("rep").alias("node"), F.coalesce("component", "rep").alias("component")))
-        checked = verdicts.select("a", "b") if checked is None else checked.union(verdicts.select("a", "b"))
-        if partners and not more:
-            break
-        partners = 4 * partners or 4
-
-    named = classes.join(components, F.col("rep") == F.col("node"), "left").select(
+    pairs = (meeting.repartition("band").sortWithinPartitions("band", "rep")
+             .mapInArrow(_first_partners(most_flips), "a long, b long").distinct())
+    links = kept(pairs.join(sets.select(F.col("rep").alias("a"), F.col("shingles").alias("set_a")), "a")
+                 .join(sets.select(F.col("rep").alias("b"), F.col("shingles").alias("set_b")), "b")
+                 .select("a", "b", "set_a", "set_b")
+                 .mapInArrow(_confirm(similarity), "a long, b long, linked boolean").where("linked").select("a", "b"))
+
+    def located(joined: DataFrame) -> DataFrame:
+        return (needed.join(joined, F.col("rep") == F.col("node"), "left")
+                .select("rep", F.coalesce("component", "rep").alias("component")))
+
+    components = kept(located(connected_components(links)))
+    placed = meeting.join(components, "rep")
+    blocks = F.ceil(F.col("n") / BLOCK)
+    mixed = (placed.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"),
+                                        F.max("component").alias("high"))
+             .where("low < high").select("band", blocks.alias("blocks")))
+    dealt = (placed.join(mixed, "band").withColumn("own", F.pmod(F.xxhash64("rep"), F.col("blocks")))
+             .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select("band", F.least("own", "with").alias("block"), F.greatest("own", "with").alias("other"),
+                     "rep", "component", "sketch"))
+    rest = kept(dealt.join(sets, "rep").repartition("band", "block", "other").sortWithinPartitions("band", "block", "other")
+                .mapInArrow(_rest_links(most_flips, similarity), "a long, b long").distinct())
+    if rest.take(1):
+        components = located(connected_components(links.union(rest)))
+
+    named = classes.join(components, "rep", "left").select(
         *same_set, F.coalesce("component", "rep").alias("component_id"))
     return signed.join(named, same_set, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
