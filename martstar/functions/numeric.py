@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Money is summed as a fixed-point decimal so that totals do not depend on how
-# rows are split across partitions. 18 digits with 2 decimals holds any single
-# value; Spark widens the sum to decimal(28,2).
-MONEY_TYPE = "decimal(18,2)"
+# rows are split across partitions. 28 digits with 2 decimals hold amounts below
+# 1e26, and Spark widens their sum to decimal(38,2).
+MONEY_TYPE = "decimal(28,2)"
 
 
 def round_half_even(col: Column, places: int = 2) -> Column:

@@ -31,7 +31,8 @@ NUMBER_PATTERN = (
 TIMESTAMP_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 
 _PLAIN_INTEGER = r"\A[+-]?[0-9]+\z"
-_LONG_LIMIT = 9.2e18
+# Holds every bigint with its decimals, so that no digit is lost on the way.
+_EXACT = "DECIMAL(38,18)"
 
 ColumnOrName = Column | str
 
@@ -75,16 +76,14 @@ def parse_integral(col: ColumnOrName) -> Column:
         d = f"try_cast({t} AS DOUBLE)"
         return F.expr(
             f"coalesce(CASE WHEN {t} RLIKE r'{_PLAIN_INTEGER}' THEN try_cast({t} AS BIGINT) END, "
-            f"CASE WHEN rint({d}) = {d} AND abs({d}) < {_LONG_LIMIT}D THEN CAST({d} AS BIGINT) END)"
+            f"CASE WHEN rint({d}) = {d} AND try_cast({t} AS {_EXACT}) % 1 = 0 "
+        f"THEN try_cast(try_cast({t} AS {_EXACT}) AS BIGINT) END)"
         )
     core = number_text(col)
     exact = F.when(core.rlike(_PLAIN_INTEGER), core.try_cast("long"))
     value = core.try_cast("double")
-    via_double = F.when(
-        (F.rint(value) == value) & (F.abs(value) < F.lit(_LONG_LIMIT)),
-        value.cast("long"),
-    )
-    return F.coalesce(exact, via_double)
+    whole = core.try_cast(_EXACT)
+    return F.coalesce(exact, F.when((F.rint(value) == value) & (whole % 1 == 0), whole.try_cast("long")))
 
 
 TEXT_PREFIX = "_num_"
@@ -102,7 +101,8 @@ def integral_of_text(name: str) -> Column:
     d = f"try_cast({t} AS DOUBLE)"
     return F.expr(
         f"coalesce(CASE WHEN {t} RLIKE r'{_PLAIN_INTEGER}' THEN try_cast({t} AS BIGINT) END, "
-        f"CASE WHEN rint({d}) = {d} AND abs({d}) < {_LONG_LIMIT}D THEN CAST({d} AS BIGINT) END)"
+        f"CASE WHEN rint({d}) = {d} AND try_cast({t} AS {_EXACT}) % 1 = 0 "
+        f"THEN try_cast(try_cast({t} AS {_EXACT}) AS BIGINT) END)"
     )
 
 

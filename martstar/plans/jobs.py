@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from martstar.functions import (
     is_canceled,
     is_delivered,
+    as_money,
     money_sum0,
     on_time_strict,
     parse_integral,
@@ -72,7 +73,7 @@ def raw_ingest(
     paths: Mapping[str, str | None],
     target: str,
     fmt: str = "parquet",
-    multiline: bool = False,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Load the eight exports as text tables (NA tokens to NULL, ``_ord`` kept)
     and replace the raw layer under ``target``. An absent source gives an empty
@@ -138,7 +139,7 @@ def warehouse_load(
     paths: Mapping[str, str | None],
     target: str,
     fmt: str = "parquet",
-    multiline: bool = False,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Full refresh: raw (unchecked) -> clean (gated) -> star (gated).
 
@@ -158,8 +159,19 @@ def warehouse_load(
 
 def sales_report(wide: DataFrame) -> DataFrame:
     """KPIs, the wide quality report and price statistics as
-    ``(section, metric, column, value)`` rows over one persisted wide table."""
+    ``(section, metric, column, value)`` rows.
+
+    The few rows are computed here over one persisted wide table, which is
+    released before they are returned, so later queries read their sources anew."""
     wide = wide.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report = _report_rows(wide)
+        return wide.sparkSession.createDataFrame(report.collect(), report.schema)
+    finally:
+        wide.unpersist()
+
+
+def _report_rows(wide: DataFrame) -> DataFrame:
     kpis = analytics.sales_kpis(wide)
     kpi_rows = kpis.select(
         F.inline(
@@ -233,10 +245,11 @@ def raw_preview(raw_table: DataFrame, n: int = 5) -> DataFrame:
     return raw_table.orderBy(F.col(ORD).asc()).limit(n)
 
 
-def _merge_null_safe(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
-    """Join on ``key`` with NULL equal to NULL, keeping one ``key`` column."""
+def _merge(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
+    """Join on ``key``, keeping one ``key`` column. Rows without a key match nothing:
+    matched with each other, they would multiply."""
     r = right.withColumnRenamed(key, "_merge_key")
-    joined = left.join(r, left[key].eqNullSafe(r["_merge_key"]), how)
+    joined = left.join(r, left[key] == r["_merge_key"], how)
     return joined.drop("_merge_key")
 
 
@@ -261,15 +274,15 @@ def notebook_sales_flow(warehouse: Warehouse) -> DataFrame:
 
     # Uncleaned keys: NULL matches NULL in the merges, and grouping skips NULL
     # order ids, as the exploratory flow's data-frame merges do.
-    items_orders = _merge_null_safe(items.drop(ORD), orders.drop(ORD), "order_id", "inner")
-    products_t = _merge_null_safe(products, translation, "product_category_name", "left")
-    merged = _merge_null_safe(items_orders, products_t, "product_id", "left")
+    items_orders = _merge(items.drop(ORD), orders.drop(ORD), "order_id", "inner")
+    products_t = _merge(products, translation, "product_category_name", "left")
+    merged = _merge(items_orders, products_t, "product_id", "left")
     pay_totals = (
         payments.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(money_sum0(F.col("payment_value")).alias("payment_value"))
     )
-    fact = _merge_null_safe(merged, pay_totals, "order_id", "left").select(
+    fact = _merge(merged, pay_totals, "order_id", "left").select(
         "*",
         is_delivered(F.col("order_status")).alias("is_delivered"),
         is_canceled(F.col("order_status")).alias("is_canceled"),
@@ -295,9 +308,9 @@ def notebook_sales_flow(warehouse: Warehouse) -> DataFrame:
         )
 
     po = fact.groupBy("order_id").agg(
-        F.sum(F.col("price").try_cast("decimal(18,2)")).alias("_p"),
-        F.sum(F.col("payment_value").try_cast("decimal(18,2)")).alias("_r"),
-        F.sum(F.col("freight_value").try_cast("decimal(18,2)")).alias("_f"),
+        F.sum(as_money(F.col("price"))).alias("_p"),
+        F.sum(as_money(F.col("payment_value"))).alias("_r"),
+        F.sum(as_money(F.col("freight_value"))).alias("_f"),
         F.max("is_canceled").alias("_c"), F.max("is_delivered").alias("_d"), F.max("is_on_time").alias("_o"),
     )
     k = po.agg(

@@ -287,7 +287,7 @@ def review_response_times(reviews: DataFrame) -> DataFrame:
     micros = elapsed_micros(F.col("review_creation_date"), F.col("review_answer_timestamp"))
     out = r.groupBy("review_score").agg(
         F.count(F.lit(1)).alias("n_reviews"),
-        F.sum(micros).alias("_sum"),
+        F.sum(micros.cast("decimal(38,0)")).alias("_sum"),
         F.max(micros).alias("_max"),
     )
     hour = F.lit(3_600_000_000.0)

@@ -67,6 +67,9 @@ SOURCE_FILES: dict[str, str] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_COLUMNS)
 
+#: Tables whose values hold line breaks.
+MULTILINE_TABLES = ("order_reviews",)
+
 
 def raw_schema(table: str) -> T.StructType:
     """All business columns as nullable text, plus ``_ord`` as bigint."""
@@ -94,11 +97,22 @@ def as_raw_text(df: DataFrame, table: str) -> DataFrame:
     if ORD in present_cols:
         exprs.append(f"CAST(`{ORD}` AS BIGINT) AS `{ORD}`")
     else:
-        # Exports without a sequence column get one in Spark's read order.
-        exprs.append(f"monotonically_increasing_id() AS `{ORD}`")
+        # Exports without a sequence column get one: by file name, then by row. Spark reads large
+        # files first, but keeps the order of rows within a file.
+        exprs.append(f"{_file_place(df)} + shiftright(monotonically_increasing_id(), 33) * {1 << 26}L "
+                     f"+ monotonically_increasing_id() % {1 << 33}L AS `{ORD}`")
     return df.selectExpr(*exprs)
 
 
+def _file_place(df: DataFrame) -> str:
+    """SQL for the place of a row's file among the files of its export, in steps of 2^43."""
+    files = sorted(df.inputFiles())
+    if len(files) < 2:
+        return "0L"
+    listed = ", ".join("'" + name.rsplit("/", 1)[-1].replace("\\", "\\\\").replace("'", "\\'") + "'" for name in files)
+    return f"array_position(array({listed}), substring_index(input_file_name(), '/', -1)) * {1 << 43}L"
+
+
 def empty_raw(spark: SparkSession, table: str) -> DataFrame:
     """An empty raw table with the declared columns."""
     return spark.createDataFrame([], raw_schema(table))
@@ -109,14 +123,17 @@ def read_raw(
     path: str,
     table: str,
     fmt: str = "parquet",
-    multiline: bool = False,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Read one export as a raw text table.
 
     Parquet is read as stored. CSV is read by header with every column as
     text, doubled quotes as the escape and, when ``multiline`` is set, quoted
-    line breaks inside values (such files cannot be split across tasks).
+    line breaks inside values (such files cannot be split across tasks). By
+    default that holds for tables with free text.
     """
+    if multiline is None:
+        multiline = table in MULTILINE_TABLES
     if fmt == "parquet":
         # The declared schema binds columns by name and spares a footer read
         # per file while planning.
@@ -139,7 +156,7 @@ def read_raw_tables(
     spark: SparkSession,
     paths: Mapping[str, str | None],
     fmt: str = "parquet",
-    multiline: bool = False,
+    multiline: bool | None = None,
     tables: tuple[str, ...] = RAW_TABLES,
 ) -> dict[str, DataFrame]:
     """Read the raw tables (all eight by default); an absent or unset source
