@@ -1,177 +1,110 @@
 """Cleaner behaviour on small raw tables (all rows made up for the tests)."""
 
+import datetime as dt
+
 from martstar.plans import cleaning
-from martstar.sources.raw import as_raw_text
+from martstar.sources.raw import as_raw_text, read_raw
 from rows import raw
 
 
-def test_customers_drop_blank_ids_and_normalize(spark):
-    df = raw(spark, "customers", {}, {"customer_id": ""}, {"customer_id": None})
-    out = cleaning.clean_customers(df).collect()
-    assert [r["customer_id"] for r in out] == ["c1"]
-    out = cleaning.clean_customers(
-        raw(spark, "customers", {"customer_city": "  RIO DE JANEIRO  ", "customer_state": "  sp  "})
-    ).first()
-    assert (out["customer_city"], out["customer_state"]) == ("rio de janeiro", "SP")
-
-
-def test_customers_keep_first_row_and_zip_text(spark):
-    df = raw(spark, "customers", {"customer_city": "first", "_ord": 5}, {"customer_city": "second", "_ord": 9})
-    out = cleaning.clean_customers(df).collect()
-    assert len(out) == 1 and out[0]["customer_city"] == "first"
-    assert out[0]["customer_zip_code_prefix"] == "01310"
-
-
-def test_space_is_an_id(spark):
-    out = cleaning.clean_customers(raw(spark, "customers", {"customer_id": " "})).collect()
-    assert [r["customer_id"] for r in out] == [" "]
-
-
-def test_first_row_wins_whatever_the_partitioning(spark):
-    rows = [{"customer_city": f"city{i}", "_ord": 1000 - i} for i in range(200)]
-    df = raw(spark, "customers", *rows)
-    for n in (1, 7, 32):
-        out = cleaning.clean_customers(df.repartition(n)).collect()
-        assert [r["customer_city"] for r in out] == ["city199"]
-
-
-def test_sellers(spark):
-    df = raw(spark, "sellers", {"seller_city": "  Curitiba  ", "seller_state": "  pr  "}, {"seller_id": ""})
-    out = cleaning.clean_sellers(df).collect()
-    assert [(r["seller_city"], r["seller_state"]) for r in out] == [("curitiba", "PR")]
-
-
-def test_orders_require_ids_and_parse(spark):
-    df = raw(spark, "orders", {}, {"order_id": "o2", "customer_id": ""}, {"order_id": "", "_ord": 7})
-    out = cleaning.clean_orders(df).collect()
-    assert [r["order_id"] for r in out] == ["o1"]
-    bad = cleaning.clean_orders(raw(spark, "orders", {"order_purchase_timestamp": "not-a-date"})).first()
-    assert bad["order_purchase_timestamp"] is None
-    assert out[0]["order_purchase_timestamp"].isoformat() == "2023-01-10T10:00:00"
-
-
-def test_orders_winner_is_chosen_on_raw_rows(spark):
-    df = raw(
-        spark, "orders",
-        {"order_purchase_timestamp": "31/12/2020 10:00", "order_status": "shipped", "_ord": 1},
-        {"order_status": "delivered", "_ord": 2},
-    )
-    out = cleaning.clean_orders(df).first()
-    assert out["order_status"] == "shipped" and out["order_purchase_timestamp"] is None
-
-
-def test_items_filter_on_raw_text_then_parse(spark):
-    df = raw(
-        spark, "order_items",
-        {"price": "149.90", "freight_value": "3"},
-        {"order_id": "o2", "price": ""},
-        {"order_id": "o3", "freight_value": None},
-        {"order_id": "o4", "order_item_id": None},
-        {"order_id": "o5", "price": "abc"},
-    )
-    out = {r["order_id"]: r for r in cleaning.clean_order_items(df).collect()}
-    assert set(out) == {"o1", "o5"}
-    assert (out["o1"]["price"], out["o1"]["freight_value"]) == (149.9, 3.0)
-    assert out["o5"]["price"] is None
-
-
-def test_items_dedup_on_parsed_item_number(spark):
-    df = raw(
-        spark, "order_items",
-        {"order_item_id": "1", "price": "10.00", "_ord": 3},
-        {"order_item_id": "01", "price": "20.00", "_ord": 4},
-        {"order_item_id": "1.0", "price": "30.00", "_ord": 5},
-        {"order_item_id": "2", "price": "40.00", "_ord": 6},
-    )
-    out = sorted((r["order_item_id"], r["price"]) for r in cleaning.clean_order_items(df).collect())
-    assert out == [(1, 10.0), (2, 40.0)]
-
-
-def test_unparsable_item_numbers_collide_as_null(spark):
-    df = raw(spark, "order_items", {"order_item_id": "x", "_ord": 1}, {"order_item_id": "2.5", "_ord": 2})
-    out = cleaning.clean_order_items(df).collect()
-    assert len(out) == 1 and out[0]["order_item_id"] is None
-
-
-def test_payments(spark):
-    df = raw(
-        spark, "order_payments",
-        {"payment_installments": None, "_ord": 1},
-        {"payment_sequential": "2", "payment_installments": "6", "_ord": 2},
-        {"payment_sequential": "3", "payment_installments": "0", "_ord": 3},
-        {"payment_sequential": "4", "payment_value": "", "_ord": 4},
-        {"payment_sequential": "01", "payment_value": "999.00", "_ord": 5},
-    )
-    out = {r["payment_sequential"]: r for r in cleaning.clean_order_payments(df).collect()}
-    assert set(out) == {1, 2, 3}
-    assert out[1]["payment_installments"] == 1 and out[1]["payment_value"] == 100.0
-    assert out[2]["payment_installments"] == 6
-    assert out[3]["payment_installments"] == 0
-
-
-def test_payment_value_unparsable_keeps_row(spark):
-    out = cleaning.clean_order_payments(raw(spark, "order_payments", {"payment_value": "1.234,56"})).first()
-    assert out["payment_value"] is None
-
-
-def test_reviews(spark):
-    df = raw(
-        spark, "order_reviews",
-        {"review_score": "4"},
-        {"review_id": "", "_ord": 1},
-        {"review_id": "r2", "review_score": "5.0", "_ord": 2},
-        {"review_id": "r3", "review_score": "cinco", "_ord": 3},
-        {"review_id": "r1", "order_id": "o9", "_ord": 4},
-        {"review_id": "r4", "review_score": "6", "_ord": 5},
-    )
-    out = {r["review_id"]: r for r in cleaning.clean_order_reviews(df).collect()}
-    assert set(out) == {"r1", "r2", "r3", "r4"}
-    assert out["r1"]["review_score"] == 4 and out["r1"]["order_id"] == "o1"
-    assert out["r2"]["review_score"] == 5 and out["r3"]["review_score"] is None
-    assert out["r4"]["review_score"] == 6
-    assert out["r1"]["review_creation_date"].isoformat() == "2023-01-12T00:00:00"
-
-
-def test_products_translation_and_numbers(spark):
-    products = raw(
-        spark, "products",
-        {"product_weight_g": "750"},
-        {"product_id": "p2", "product_category_name": "unknown", "product_weight_g": "25.5"},
-        {"product_id": "p3", "product_weight_g": "invalid", "product_photos_qty": "3.0"},
-        {"product_id": "", "_ord": 9},
-    )
-    translation = raw(spark, "product_category_translation")
-    out = {r["product_id"]: r for r in cleaning.clean_products(products, translation).collect()}
-    assert set(out) == {"p1", "p2", "p3"}
-    assert out["p1"]["product_category_name_english"] == "bed_bath_table"
-    assert out["p2"]["product_category_name_english"] is None
-    assert (out["p1"]["product_weight_g"], out["p2"]["product_weight_g"], out["p3"]["product_weight_g"]) == (750.0, 25.5, None)
-    assert out["p3"]["product_photos_qty"] == 3
-
-
-def test_repeated_translation_repeats_product(spark):
-    products = raw(spark, "products")
-    translation = raw(
-        spark, "product_category_translation",
-        {"product_category_name_english": "bed_bath_table"},
-        {"product_category_name_english": "home"},
-    )
-    assert cleaning.clean_products(products, translation).count() == 2
-
-
-def test_null_category_matches_null_translation(spark):
-    products = raw(spark, "products", {"product_category_name": None})
-    translation = raw(spark, "product_category_translation", {"product_category_name": None, "product_category_name_english": "none"})
-    assert cleaning.clean_products(products, translation).first()["product_category_name_english"] == "none"
-
-
-def test_raw_text_projection_maps_tokens_and_adds_missing_columns(spark):
-    df = spark.createDataFrame([("o1", "NA", " NA", 3)], "order_id string, order_status string, customer_id string, _ord long")
-    out = as_raw_text(df, "orders").first()
-    assert out["order_status"] is None and out["customer_id"] == " NA"
-    assert out["order_approved_at"] is None and out["_ord"] == 3
-
-
-def test_items_need_an_item_number_that_is_not_empty(spark):
-    df = raw(spark, "order_items", {}, {"order_id": "o2", "order_item_id": ""})
-    assert [r["order_id"] for r in cleaning.clean_order_items(df).collect()] == ["o1"]
+def collected(df, key):
+    return {row[key]: row for row in df.collect()}
+
+
+def test_people_without_an_id_go_and_places_are_tidied(spark):
+    customers = raw(spark, "customers", {}, {"customer_id": None, "_ord": 1}, {"customer_id": "", "_ord": 2},
+                    {"customer_id": "B-2", "customer_city": "\tBARRA Funda \n", "customer_state": " rr"})
+    out = collected(cleaning.clean_customers(customers), "customer_id")
+    assert set(out) == {"B-1", "B-2"}
+    assert (out["B-1"]["customer_city"], out["B-1"]["customer_state"]) == ("vale açucena", "TO")
+    assert (out["B-2"]["customer_city"], out["B-2"]["customer_state"]) == ("barra funda", "RR")
+    assert out["B-1"]["customer_zip_code_prefix"] == "07744"
+    sellers = raw(spark, "sellers", {"seller_city": " Lagoa DO Sol", "seller_state": "ac "}, {"seller_id": None})
+    assert [tuple(r)[2:4] for r in cleaning.clean_sellers(sellers).collect()] == [("lagoa do sol", "AC")]
+
+
+def test_a_blank_is_an_id(spark):
+    assert cleaning.clean_customers(raw(spark, "customers", {"customer_id": " "})).count() == 1
+
+
+def test_the_earliest_row_wins_at_any_partitioning(spark):
+    customers = raw(spark, "customers", *[{"customer_city": f"town {i}", "_ord": 500 - 3 * i} for i in range(150)])
+    for parts in (1, 5, 24):
+        assert [r["customer_city"] for r in cleaning.clean_customers(customers.repartition(parts)).collect()] == ["town 149"]
+
+
+def test_an_order_keeps_its_first_row_even_if_its_date_is_broken(spark):
+    orders = raw(spark, "orders",
+                 {"order_status": "invoiced", "order_purchase_timestamp": "05-2021", "_ord": 10},
+                 {"_ord": 11}, {"order_id": "A-2", "customer_id": None, "_ord": 12},
+                 {"order_id": "A-3", "order_purchase_timestamp": "2020-02-29", "_ord": 13})
+    out = collected(cleaning.clean_orders(orders), "order_id")
+    assert set(out) == {"A-1", "A-3"}
+    assert out["A-1"]["order_status"] == "invoiced" and out["A-1"]["order_purchase_timestamp"] is None
+    assert out["A-3"]["order_purchase_timestamp"] == dt.datetime(2020, 2, 29)
+
+
+def test_items_need_their_texts_but_not_a_valid_price(spark):
+    items = raw(spark, "order_items", {"price": "7.125"}, {"order_id": "A-2", "price": None},
+                {"order_id": "A-3", "freight_value": ""}, {"order_id": "A-4", "order_item_id": ""},
+                {"order_id": "A-5", "price": "seven"})
+    out = collected(cleaning.clean_order_items(items), "order_id")
+    assert {key: row["price"] for key, row in out.items()} == {"A-1": 7.12, "A-5": None}
+
+
+def test_item_numbers_are_compared_as_numbers(spark):
+    items = raw(spark, "order_items", {"order_item_id": "03", "price": "1.10"}, {"order_item_id": "3", "price": "2.20"},
+                {"order_item_id": "3e0", "price": "3.30"}, {"order_item_id": "4", "price": "4.40"},
+                {"order_item_id": "three", "price": "5.50"}, {"order_item_id": "3.5", "price": "6.60"})
+    out = {row["order_item_id"]: row["price"] for row in cleaning.clean_order_items(items).collect()}
+    assert out == {3: 1.1, 4: 4.4, None: 5.5}
+
+
+def test_large_item_numbers_keep_their_digits(spark):
+    items = raw(spark, "order_items", {"order_item_id": "9007199254740993.0"}, {"order_item_id": "9007199254740992"})
+    assert cleaning.clean_order_items(items).count() == 2
+
+
+def test_payments_default_to_one_instalment(spark):
+    payments = raw(spark, "order_payments", {"payment_installments": None}, {"payment_sequential": "2"},
+                   {"payment_sequential": "5", "payment_installments": "0"}, {"payment_sequential": "6", "payment_value": None},
+                   {"payment_sequential": "2.0", "payment_value": "1.00"}, {"payment_sequential": "8", "payment_value": "9,10"})
+    out = collected(cleaning.clean_order_payments(payments), "payment_sequential")
+    assert {key: (row["payment_installments"], row["payment_value"]) for key, row in out.items()} == {
+        1: (1, 72.45), 2: (2, 72.45), 5: (0, 72.45), 8: (2, None)}
+
+
+def test_reviews_parse_scores_and_keep_the_first_of_an_id(spark):
+    reviews = raw(spark, "order_reviews", {}, {"order_id": "A-7"}, {"review_id": "E-2", "review_score": "2.0"},
+                  {"review_id": "E-3", "review_score": "two"}, {"review_id": None})
+    out = collected(cleaning.clean_order_reviews(reviews), "review_id")
+    assert {key: row["review_score"] for key, row in out.items()} == {"E-1": 3, "E-2": 2, "E-3": None}
+    assert out["E-1"]["order_id"] == "A-1"
+
+
+def test_products_are_translated_once_for_each_translation(spark):
+    products = raw(spark, "products", {}, {"product_id": "C-2", "product_category_name": "velas", "product_weight_g": "0.5"},
+                   {"product_id": "C-3", "product_category_name": None, "product_weight_g": "heavy"})
+    translation = raw(spark, "product_category_translation", {}, {"product_category_name_english": "music"},
+                      {"product_category_name": None, "product_category_name_english": "unsorted"})
+    out = sorted((r["product_id"], r["product_category_name_english"], r["product_weight_g"])
+                 for r in cleaning.clean_products(products, translation).collect() if r["product_id"] != "C-2")
+    assert out == [("C-1", "music", 2350.0), ("C-1", "musical_instruments", 2350.0), ("C-3", "unsorted", None)]
+    untranslated = cleaning.clean_products(products, translation).where("product_id = 'C-2'").first()
+    assert (untranslated["product_category_name_english"], untranslated["product_weight_g"]) == (None, 0.5)
+
+
+def test_missing_value_tokens_and_absent_columns(spark):
+    exported = spark.createDataFrame([("A-1", "null", "null ", 8)], "order_id string, order_status string, customer_id string, _ord long")
+    out = as_raw_text(exported, "orders").first()
+    assert (out["order_status"], out["customer_id"], out["order_approved_at"], out["_ord"]) == (None, "null ", None, 8)
+
+
+def test_csv_rows_follow_file_names_and_keep_line_breaks(spark, tmp_path):
+    header = "review_id,order_id,review_comment_message\n"
+    (tmp_path / "part-1.csv").write_text(header + 'E-1,early,"good\nand quick"\n')
+    (tmp_path / "part-2.csv").write_text(header + "".join(f"E-{i},late,fine\n" for i in range(1, 3000)))
+    reviews = read_raw(spark, str(tmp_path), "order_reviews", "csv")
+    assert reviews.count() == 3000
+    first = reviews.where("review_id = 'E-1'").orderBy("_ord").first()
+    assert (first["order_id"], first["review_comment_message"]) == ("early", "good\nand quick")

@@ -73,8 +73,8 @@ def test_raw_ingest_csv_keeps_text(spark, tmp_path):
     csv = tmp_path / "sellers.csv"
     csv.write_text(
         'seller_id,seller_zip_code_prefix,seller_city,seller_state\n'
-        's1,01310,"sao ""paulo""\nnorte",SP\n'
-        's2,NA,rio,RJ\n',
+        'D-1,00981,"vila ""nova""\nalta",AC\n'
+        'D-2,NA,serra,RO\n',
         encoding="utf-8",
     )
     paths = {t: None for t in RAW_TABLES}
@@ -82,10 +82,10 @@ def test_raw_ingest_csv_keeps_text(spark, tmp_path):
     target = str(tmp_path / "wh")
     jobs.raw_ingest(spark, paths, target, fmt="csv", multiline=True)
     rows = {r["seller_id"]: r for r in read_layer(spark, target, "raw", ["sellers"])["sellers"].collect()}
-    assert rows["s1"]["seller_city"] == 'sao "paulo"\nnorte'
-    assert rows["s1"]["seller_zip_code_prefix"] == "01310"
-    assert rows["s2"]["seller_zip_code_prefix"] is None
-    assert rows["s1"]["_ord"] < rows["s2"]["_ord"]
+    assert rows["D-1"]["seller_city"] == 'vila "nova"\nalta'
+    assert rows["D-1"]["seller_zip_code_prefix"] == "00981"
+    assert rows["D-2"]["seller_zip_code_prefix"] is None
+    assert rows["D-1"]["_ord"] < rows["D-2"]["_ord"]
 
 
 def test_star_export_to_embedded_database(spark):
