@@ -49,13 +49,13 @@ def _stretches(window: int) -> Callable:
             grams = wd.gram_hashes(found.hashes, GROUP)
             lowest = wd.window_minima(grams, window - GROUP + 1)
             whole = np.flatnonzero(found.room()[:len(lowest)] >= window)
-            place = lowest[whole]
+            least = grams[lowest[whole]]
             text = np.searchsorted(found.bounds, whole, "right") - 1
-            new = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (text[1:] != text[:-1]))) if len(whole) else whole
+            new = np.flatnonzero(np.append(True, (least[1:] != least[:-1]) | (text[1:] != text[:-1]))) if len(whole) else whole
             owner = text[new]
             yield pa.record_batch({
                 "key": rows.column("key").take(pa.array(owner)), "doc_id": rows.column("doc_id").take(pa.array(owner)),
-                "fingerprint": pa.array(grams[place[new]].view(np.int64)),
+                "fingerprint": pa.array(least[new].view(np.int64)),
                 "first": pa.array((whole[new] - found.bounds[owner]).astype(np.int32)),
                 "windows": pa.array(np.diff(np.append(new, len(whole))).astype(np.int32))})
 
