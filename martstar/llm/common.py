@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,3 +28,12 @@ def row_key(*columns: str) -> Column:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A path for new files in the cluster's shared folder that nothing else uses."""
     return join_path(shared_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def let_workers_import(spark: SparkSession) -> None:
+    """Have Python workers look for this package where the driver found it. On a cluster without a
+    shared folder for code, pass the package with ``--py-files``."""
+    root = str(Path(__file__).resolve().parents[2])
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(":")
+    if root not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = ":".join([root, *filter(None, paths)])

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martstar.llm.class_model import score_texts
-from martstar.llm.common import fresh_folder, row_key
+from martstar.llm.common import fresh_folder, let_workers_import, row_key
 from martstar.llm.decontamination import contamination_report
 from martstar.llm.language import identify_language
 from martstar.llm.mixing import plan_mix, word_count
@@ -21,6 +21,7 @@ from martstar.sources.fs import join_path
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    let_workers_import(spark)
     return spark.read.parquet(join_path(source_dir, f"{name}.parquet"))
 
 
