@@ -15,7 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martstar.llm.common import fresh_folder
+from martstar.llm.common import fresh_folder, let_workers_import
 from martstar.llm.decontamination import without_benchmark
 from martstar.llm.mixing import mix_documents
 from martstar.llm.near_duplicates import without_near_duplicates
@@ -59,6 +59,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``. Each stage's result is stored in the shared
     folder, so a lost executor never sends the work back to an earlier stage."""
+    let_workers_import(spark)
     docs = spark.read.parquet(join_path(sf_dir, "documents.parquet"))
     for name, stage in STAGES:
         path = fresh_folder(spark, name.replace(" ", "-"))
