@@ -37,10 +37,10 @@ def test_other_text_is_kept(spark, text):
 @pytest.mark.parametrize(
     "raw, expected",
     [
-        ("  RIO DE JANEIRO  ", "rio de janeiro"),
-        ("\tSão Paulo\n", "são paulo"),
-        (" Curitiba ", "curitiba"),
-        ("\x1cBelo  Horizonte\x1f", "belo  horizonte"),
+        ("   PORTO VELHO", "porto velho"),
+        ("\r\nMaceió\t", "maceió"),
+        ("óBIDOS ", "óbidos"),
+        ("\x1eBoa  Vista\x1c", "boa  vista"),
         (None, None),
     ],
 )
@@ -99,15 +99,15 @@ def test_parse_integral(spark, raw, expected):
 @pytest.mark.parametrize(
     "raw, expected",
     [
-        ("2023-01-10 10:00:00", dt.datetime(2023, 1, 10, 10, 0)),
-        ("2023-01-10", dt.datetime(2023, 1, 10)),
-        ("2023-01-10 10:00:00.250", dt.datetime(2023, 1, 10, 10, 0, 0, 250000)),
+        ("2024-02-29 23:59:58", dt.datetime(2024, 2, 29, 23, 59, 58)),
+        ("2019-06-05", dt.datetime(2019, 6, 5)),
+        ("2019-06-05 04:03:02.5", dt.datetime(2019, 6, 5, 4, 3, 2, 500000)),
         ("2020-02-30 08:15:00", None),
         ("2021-13-01 00:00:00", None),
         ("31/12/2020 10:00", None),
         ("not-a-date", None),
-        (" 2023-01-10", None),
-        ("2023-01-10T10:00:00", None),
+        (" 2019-06-05", None),
+        ("2019-06-05T04:03:02", None),
         (None, None),
     ],
 )
@@ -116,19 +116,19 @@ def test_parse_timestamp(spark, raw, expected):
 
 
 def test_parse_timestamp_is_naive(spark):
-    df = spark.createDataFrame([("2023-01-10 10:00:00",)], "v string").select(parse_timestamp(F.col("v")).alias("t"))
+    df = spark.createDataFrame([("2019-06-05 04:03:02",)], "v string").select(parse_timestamp(F.col("v")).alias("t"))
     assert df.schema["t"].dataType.simpleString() == "timestamp_ntz"
 
 
 @pytest.mark.parametrize(
     "start, end, days",
     [
-        ("2023-01-01 00:00:00", "2023-01-11 00:00:00", 10),
-        ("2023-01-15 00:00:00", "2023-01-20 00:00:00", 5),
-        ("2023-01-15 00:00:00", "2023-01-12 00:00:00", -3),
-        ("2023-01-15 06:00:00", "2023-01-15 00:00:00", -1),
-        ("2023-01-14 23:00:00", "2023-01-15 01:00:00", 0),
-        ("2023-01-15 00:00:00", None, None),
+        ("2024-02-28 12:00:00", "2024-03-01 12:00:00", 2),
+        ("2024-05-06 07:30:00", "2024-05-13 07:29:59", 6),
+        ("2023-12-31 23:59:59", "2024-01-01 00:00:00", 0),
+        ("2024-01-01 00:00:00", "2023-12-31 23:59:59", -1),
+        ("2024-05-09 07:30:00", "2024-05-06 07:30:00", -3),
+        (None, "2024-05-06 07:30:00", None),
     ],
 )
 def test_elapsed_days_floor(spark, start, end, days):
@@ -138,16 +138,20 @@ def test_elapsed_days_floor(spark, start, end, days):
     assert df.first()["d"] == days
 
 
-def test_calendar_parts(spark):
-    days = [dt.date(2023, 7, 15), dt.date(2023, 7, 8), dt.date(2023, 7, 10), dt.date(2023, 1, 1)]
-    df = spark.createDataFrame([(d,) for d in days], "d date").select("d", *calendar_columns(F.col("d")))
-    got = {r["d"]: r for r in df.collect()}
-    assert (got[days[0]]["year"], got[days[0]]["month"], got[days[0]]["quarter"]) == (2023, 7, 3)
-    assert got[days[1]]["is_weekend"] is True
-    assert got[days[2]]["day_name"] == "Monday" and got[days[2]]["is_weekend"] is False
-    assert got[days[2]]["day_of_week"] == 0
-    assert (got[days[3]]["year"], got[days[3]]["week"], got[days[3]]["day_of_week"]) == (2023, 52, 6)
-    assert got[days[3]]["month_name"] == "January" and got[days[3]]["day_name"] == "Sunday"
+@pytest.mark.parametrize(
+    "day, parts",
+    [
+        # ISO weeks at the turn of a year belong to the year that holds their Thursday.
+        (dt.date(2024, 12, 30), (2024, 4, 12, "December", 1, 0, "Monday", False)),
+        (dt.date(2021, 1, 3), (2021, 1, 1, "January", 53, 6, "Sunday", True)),
+        (dt.date(2020, 2, 29), (2020, 1, 2, "February", 9, 5, "Saturday", True)),
+        (dt.date(2022, 10, 6), (2022, 4, 10, "October", 40, 3, "Thursday", False)),
+        (None, (None,) * 8),
+    ],
+)
+def test_calendar_parts(spark, day, parts):
+    df = spark.createDataFrame([(day,)], "d date").select(*calendar_columns(F.col("d")))
+    assert tuple(df.first()) == parts
 
 
 @pytest.mark.parametrize(
@@ -165,11 +169,12 @@ def test_status_flags(spark, status, delivered, canceled):
 @pytest.mark.parametrize(
     "delivered, estimated, nullable, strict",
     [
-        ("2023-01-20 00:00:00", "2023-01-25 00:00:00", True, True),
-        ("2023-01-30 00:00:00", "2023-01-25 00:00:00", False, False),
-        ("2023-01-25 00:00:00", "2023-01-25 00:00:00", True, True),
-        ("2023-01-25 10:00:00", "2023-01-25 00:00:00", False, False),
-        (None, "2023-01-25 00:00:00", None, False),
+        ("2024-03-04 18:45:00", "2024-03-04 18:45:00", True, True),
+        ("2024-03-04 18:45:01", "2024-03-04 18:45:00", False, False),
+        ("2024-02-29 09:00:00", "2024-03-04", True, True),
+        ("2024-03-04 00:00:01", "2024-03-04", False, False),
+        ("2024-03-04 18:45:00", None, None, False),
+        (None, None, None, False),
     ],
 )
 def test_on_time_flags(spark, delivered, estimated, nullable, strict):
@@ -181,8 +186,8 @@ def test_on_time_flags(spark, delivered, estimated, nullable, strict):
 
 
 NUMBER_CASES = ["149.90", " 45.00", "1e3", "-0.001", "0.125", "abc", "12,50", "5.", None, "3.0", "01", "2.5", "cinco", "4 "]
-TIME_CASES = ["2023-01-10 10:00:00", "2023-01-10", "2020-02-30 08:15:00", "31/12/2020 10:00", " 2023-01-10", None]
-TEXT_CASES = ["  RIO DE JANEIRO  ", "\tSão Paulo\n", "\x1cX\x1f", None, " "]
+TIME_CASES = ["2019-06-05 04:03:02", "2019-06-05", "2020-02-30 08:15:00", "31/12/2020 10:00", " 2019-06-05", None]
+TEXT_CASES = ["   PORTO VELHO", "\r\nMaceió\t", "\x1cX\x1f", None, " "]
 
 
 @pytest.mark.parametrize("fn, cases", [
