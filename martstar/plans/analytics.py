@@ -3,7 +3,7 @@ outliers and the wide table's quality report."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martstar.functions import (
@@ -81,6 +81,19 @@ def wide_sales(
     )
 
 
+def wide_prices(
+    items: DataFrame, orders: DataFrame, products_untranslated: DataFrame, translation: DataFrame
+) -> DataFrame:
+    """Keys and prices of the wide table's rows: payments neither add nor remove rows there."""
+    products = translate_categories(products_untranslated, translation).select("product_id")
+    return (
+        items.select("order_id", "order_item_id", "product_id", "price")
+        .join(orders.select("order_id"), "order_id", "inner")
+        .join(products, "product_id", "left")
+        .select("order_id", "order_item_id", "product_id", "price")
+    )
+
+
 def _order_grain(wide: DataFrame) -> DataFrame:
     """Reduce the wide table to one row per order before counting distinct
     orders: exact money sums, the order's payment total and its flags. This
@@ -152,7 +165,16 @@ def price_statistics(wide: DataFrame) -> DataFrame:
 
 def price_fences(wide: DataFrame) -> DataFrame:
     """One row: Q1, Q3 (exact, interpolated) and the 1.5 IQR fences of price."""
-    q = wide.agg(F.percentile(F.col("price"), [0.25, 0.75]).alias("_q"))
+    return _fences(_price_counts(wide))
+
+
+def _price_counts(wide: DataFrame) -> DataFrame:
+    """How many rows have each price, so that quantiles and outliers need no second look at the rows."""
+    return wide.where(F.col("price").isNotNull()).groupBy("price").agg(F.count(F.lit(1)).alias("_rows"))
+
+
+def _fences(price_counts: DataFrame) -> DataFrame:
+    q = price_counts.agg(F.percentile(F.col("price"), [0.25, 0.75], F.col("_rows")).alias("_q"))
     q = q.select(F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     return q.select(
@@ -162,14 +184,15 @@ def price_fences(wide: DataFrame) -> DataFrame:
     )
 
 
+def _outside_fences(price_counts: DataFrame) -> Column:
+    fences = _fences(price_counts).select(F.struct("low", "high").alias("f")).scalar()
+    return (F.col("price") < fences.getField("low")) | (F.col("price") > fences.getField("high"))
+
+
 def price_outliers(wide: DataFrame) -> DataFrame:
     """Wide rows whose price is strictly outside the IQR fences. The fences are
     scalar subqueries, evaluated once and inlined into the filter."""
-    fences = price_fences(wide).select(F.struct("low", "high").alias("f")).scalar()
-    low = fences.getField("low")
-    high = fences.getField("high")
-    price = F.col("price")
-    return wide.where((price < low) | (price > high)).select(
+    return wide.where(_outside_fences(_price_counts(wide))).select(
         "order_id", "order_item_id", "product_id", "price"
     )
 
@@ -184,31 +207,40 @@ def zero_payment_orders(wide: DataFrame) -> DataFrame:
     )
 
 
-def wide_quality_report(wide: DataFrame) -> DataFrame:
+def wide_quality_report(wide: DataFrame, prices: DataFrame | None = None) -> DataFrame:
     """Quality metrics of the wide table as ``(metric, column, value)`` rows:
     nulls of ten columns, price outliers, max and mean, duplicate item keys and
-    zero-payment orders. Percentages are shares of all wide rows."""
-    n = F.count(F.lit(1))
-    base = wide.agg(
-        n.alias("n"),
+    zero-payment orders. Percentages are shares of all wide rows.
+
+    The table is reduced once, to items, then orders, then one row. Outliers come
+    from the counts per price; ``prices`` (see ``wide_prices``) spares those the other joins."""
+    nulls = [f"null_{c}" for c in WIDE_NULL_COLUMNS]
+    price = F.col("price")
+    per_item = wide.groupBy("order_id", "order_item_id").agg(
+        F.count(F.lit(1)).alias("n"),
         *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in WIDE_NULL_COLUMNS],
-        F.max("price").alias("price_max"),
-        ratio(F.sum(as_money(F.col("price"))), F.count("price")).alias("price_mean"),
-    )
-    n_outliers = price_outliers(wide).agg(F.count(F.lit(1))).scalar()
-    n_duplicates = (
-        wide.groupBy("order_id", "order_item_id")
-        .agg(F.count(F.lit(1)).alias("_k"))
-        .agg(F.coalesce(F.sum(F.col("_k") - F.lit(1)), F.lit(0)))
-        .scalar()
-    )
-    n_zero = zero_payment_orders(wide).agg(F.count(F.lit(1))).scalar()
-    # Each side count is a one-row scalar subquery next to the one-row base.
-    one = base.select(
+        F.max(price).alias("price_max"),
+        F.sum(as_money(price)).alias("price_sum"),
+        F.max(F.col("payment_value") == F.lit(0.0)).alias("unpaid"),
+    )
+    per_order = per_item.groupBy("order_id").agg(
+        *[F.sum(c).alias(c) for c in ("n", *nulls, "price_sum")],
+        F.max("price_max").alias("price_max"),
+        F.sum(F.col("n") - F.lit(1)).alias("n_duplicates"),
+        F.max("unpaid").alias("unpaid"),
+    )
+    totals = per_order.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", *nulls, "n_duplicates")],
+        F.max("price_max").alias("price_max"),
+        F.sum("price_sum").alias("price_sum"),
+        F.count_if(F.col("unpaid")).alias("n_zero"),
+    )
+    counts = _price_counts(wide if prices is None else prices)
+    n_outliers = counts.where(_outside_fences(counts)).agg(F.coalesce(F.sum("_rows"), F.lit(0))).scalar()
+    one = totals.select(
         "*",
+        ratio(F.col("price_sum"), F.col("n") - F.col("null_price")).alias("price_mean"),
         n_outliers.alias("n_outliers"),
-        n_duplicates.alias("n_duplicates"),
-        n_zero.alias("n_zero"),
     )
 
     def pct(col: str):

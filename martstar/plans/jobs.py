@@ -72,7 +72,7 @@ def raw_ingest(
     spark: SparkSession,
     paths: Mapping[str, str | None],
     target: str,
-    fmt: str = "parquet",
+    fmt: str | None = None,
     multiline: bool | None = None,
 ) -> DataFrame:
     """Load the eight exports as text tables (NA tokens to NULL, ``_ord`` kept)
@@ -138,7 +138,7 @@ def warehouse_load(
     spark: SparkSession,
     paths: Mapping[str, str | None],
     target: str,
-    fmt: str = "parquet",
+    fmt: str | None = None,
     multiline: bool | None = None,
 ) -> DataFrame:
     """Full refresh: raw (unchecked) -> clean (gated) -> star (gated).
@@ -225,7 +225,7 @@ def star_export_database(
 SHAPE_SOURCES = ("orders", "order_items", "products", "product_category_translation", "order_payments")
 
 
-def source_shapes(spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet") -> DataFrame:
+def source_shapes(spark: SparkSession, paths: Mapping[str, str], fmt: str | None = None) -> DataFrame:
     """Rows and business columns of the five sales-report sources, read whole
     with inferred types."""
     parts = []

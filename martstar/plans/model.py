@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from martstar.plans import analytics, cleaning, star
-from martstar.sources.raw import RAW_TABLES, read_raw_tables, source_paths
+from martstar.sources.raw import RAW_TABLES, find_source, read_raw_tables, source_paths
 
 
 class LazyLayer(Mapping):
@@ -43,12 +43,16 @@ class Warehouse:
         self.raw = raw
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, source_dir: str, fmt: str = "parquet") -> "Warehouse":
-        """Read the eight raw exports of ``source_dir``, each on first use."""
-        paths = source_paths(source_dir, fmt)
+    def from_dir(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
+        """Read the eight raw exports of ``source_dir`` (Parquet or CSV), each on first use."""
+        parquet, csv = source_paths(source_dir), source_paths(source_dir, "csv")
 
         def reader(table: str) -> Callable[[], DataFrame]:
-            return lambda: read_raw_tables(spark, {table: paths[table]}, fmt, tables=(table,))[table]
+            def read() -> DataFrame:
+                path = find_source(spark, parquet[table], csv[table])
+                return read_raw_tables(spark, {table: path}, tables=(table,))[table]
+
+            return read
 
         return cls(LazyLayer({t: reader(t) for t in RAW_TABLES}))
 
@@ -73,8 +77,9 @@ class Warehouse:
         layer: LazyLayer
 
         def fact() -> DataFrame:
+            # Whether a product exists doesn't depend on its translation.
             return star.fact_sales(
-                c["orders"], c["order_items"], c["order_payments"], layer["dim_product"], layer["dim_customer"]
+                c["orders"], c["order_items"], c["order_payments"], self.products_untranslated, layer["dim_customer"]
             )
 
         layer = LazyLayer(
@@ -104,6 +109,16 @@ class Warehouse:
             c["order_payments"],
         )
 
+    @cached_property
+    def wide_prices(self) -> DataFrame:
+        """The price columns of the wide table, without the joins that add nothing to them."""
+        return analytics.wide_prices(
+            self.clean["order_items"],
+            self.clean["orders"],
+            self.products_untranslated,
+            self.raw["product_category_translation"],
+        )
+
     @property
     def fact(self) -> DataFrame:
         return self.star["fact_sales"]

@@ -160,31 +160,24 @@ def top_products_by_gmv(fact: DataFrame, n: int = 20) -> DataFrame:
 
 
 def customer_state_sales(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Per customer state: buyers, orders, GMV, paid and mean paid per order."""
+    """Per customer state: buyers, orders, GMV, paid and mean paid per order.
+
+    An order has one buyer, so sums per buyer and then per state count each order once."""
     cust = dim_customer.select("customer_id", "customer_unique_id", "customer_state")
     joined = fact.join(cust, "customer_id", "inner")
-    po = _per_order(joined, ["customer_state"], ("item_price", "payment_value_allocated"))
-    orders = po.groupBy("customer_state").agg(
-        F.count(F.lit(1)).alias("n_orders"),
+    po = _per_order(joined, ["customer_state", "customer_unique_id"], ("item_price", "payment_value_allocated"))
+    buyers = po.groupBy("customer_state", "customer_unique_id").agg(
+        F.count(F.lit(1)).alias("_orders"),
+        F.sum("_m_item_price").alias("_m_item_price"),
+        F.sum("_m_payment_value_allocated").alias("_m_payment_value_allocated"),
+    )
+    out = buyers.groupBy("customer_state").agg(
+        F.count("customer_unique_id").alias("n_buyers"),
+        F.sum("_orders").cast("long").alias("n_orders"),
         _money_total("item_price").alias("gmv"),
         _money_total("payment_value_allocated").alias("paid"),
     )
-    buyers = (
-        joined.where(F.col("customer_unique_id").isNotNull())
-        .groupBy("customer_state", "customer_unique_id")
-        .agg(F.count(F.lit(1)).alias("_r"))
-        .groupBy("customer_state")
-        .agg(F.count(F.lit(1)).alias("n_buyers"))
-    )
-    out = orders.join(buyers, orders["customer_state"].eqNullSafe(buyers["customer_state"]), "left").select(
-        orders["customer_state"],
-        F.coalesce(buyers["n_buyers"], F.lit(0)).cast("long").alias("n_buyers"),
-        "n_orders", "gmv", "paid",
-    )
-    return out.select(
-        "customer_state", "n_buyers", "n_orders", "gmv", "paid",
-        ratio(F.col("paid"), F.col("n_orders")).alias("avg_paid_per_order"),
-    )
+    return out.select("*", ratio(F.col("paid"), F.col("n_orders")).alias("avg_paid_per_order"))
 
 
 def seller_customer_state_flows(fact: DataFrame, dim_seller: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -468,15 +461,34 @@ def customer_cohorts(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
         .groupBy("customer_unique_id", "month")
         .agg(F.count(F.lit(1)).alias("_rows"))
     )
-    first = active.groupBy("customer_unique_id").agg(F.min("month").alias("cohort_month"))
+    first = F.min("month").over(Window.partitionBy("customer_unique_id"))
+    placed = active.select("month", first.alias("cohort_month"))
     offset = (F.year("month") * 12 + F.month("month")) - (F.year("cohort_month") * 12 + F.month("cohort_month"))
-    per = (
-        active.join(first, "customer_unique_id", "inner")
-        .groupBy("cohort_month", offset.cast("int").alias("months_since"))
-        .agg(F.count(F.lit(1)).alias("n_buyers"))
-    )
-    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    return per.join(sizes, "cohort_month", "inner").select(
+    per = placed.groupBy("cohort_month", offset.cast("int").alias("months_since")).agg(F.count(F.lit(1)).alias("n_buyers"))
+    # Every buyer of a cohort bought in its first month, so that month's buyers are the cohort.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("n_buyers"))).over(Window.partitionBy("cohort_month"))
+    return per.withColumn("cohort_size", size).select(
         "cohort_month", "months_since", "n_buyers", "cohort_size",
         percent(F.col("n_buyers"), F.col("cohort_size")).alias("retention_pct"),
     )
+
+
+def freight_share_by_state_pair(fact: DataFrame, dim_seller: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Freight as a share of item value from each seller state to each customer state, to spot
+    expensive routes. The share is that of the sums; it is NULL where the items cost nothing."""
+    flows = seller_customer_state_flows(fact, dim_seller, dim_customer)
+    return flows.select("seller_state", "customer_state", "gmv", "freight",
+                        ratio(F.col("freight"), F.col("gmv")).alias("freight_share"))
+
+
+def payment_installment_mix_by_category(payments: DataFrame, fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Per product category and number of instalments: card payments, their orders, and their
+    share of the category's card payments. A payment counts once in each category its order bought."""
+    categories = fact.select("order_id", "product_id").join(_product_categories(dim_product), "product_id", "left").select(
+        "order_id", "product_category_name").distinct()
+    cards = payments.where(F.col("payment_type") == "credit_card").groupBy("order_id", "payment_installments").agg(
+        F.count(F.lit(1)).alias("_payments"))
+    per = categories.join(cards, "order_id").groupBy("product_category_name", "payment_installments").agg(
+        F.sum("_payments").cast("long").alias("n_payments"), F.count(F.lit(1)).alias("n_orders"))
+    whole = F.sum("n_payments").over(Window.partitionBy("product_category_name"))
+    return per.withColumn("payment_pct", percent(F.col("n_payments"), whole))

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from martstar.operators.checks import enforce
 from martstar.plans import analytics, cleaning, jobs, quality, reports, star
 from martstar.plans.model import Warehouse
-from martstar.sources.layers import default_target, read_layer
+from martstar.sources.layers import default_target
 from martstar.sources.fs import join_path
-from martstar.sources.raw import RAW_TABLES, SOURCE_FILES, source_paths
+from martstar.sources.raw import SOURCE_FILES, find_sources
 from martstar.streaming import jobs as streams
 
 DERBY_URL_PREFIX = "jdbc:derby:memory:"
@@ -28,7 +28,7 @@ def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
 # Ingest and raw-layer views.
 
 def raw_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return jobs.raw_ingest(spark, source_paths(source_dir), default_target(spark, source_dir))
+    return jobs.raw_ingest(spark, find_sources(spark, source_dir), default_target(spark, source_dir))
 
 
 def raw_preview(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def raw_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def source_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return jobs.source_shapes(spark, source_paths(source_dir))
+    return jobs.source_shapes(spark, find_sources(spark, source_dir))
 
 
 def raw_duplicate_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -155,7 +155,7 @@ def star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return jobs.warehouse_load(spark, source_paths(source_dir), default_target(spark, source_dir))
+    return jobs.warehouse_load(spark, find_sources(spark, source_dir), default_target(spark, source_dir))
 
 
 def star_export_database(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -210,7 +210,7 @@ def price_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.price_outliers(_wh(spark, source_dir).wide)
+    return analytics.price_outliers(_wh(spark, source_dir).wide_prices)
 
 
 def zero_payment_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -218,7 +218,8 @@ def zero_payment_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def wide_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.wide_quality_report(_wh(spark, source_dir).wide)
+    wh = _wh(spark, source_dir)
+    return analytics.wide_quality_report(wh.wide, wh.wide_prices)
 
 
 def sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -330,16 +331,6 @@ def price_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.price_quantiles_approx(_wh(spark, source_dir).clean["order_items"])
 
 
-def stored_layer(spark: SparkSession, source_dir: str, layer: str) -> dict[str, DataFrame]:
-    """The tables a job wrote for ``source_dir`` (raw, clean or dwh)."""
-    tables = {"raw": RAW_TABLES, "clean": cleaning.CLEAN_TABLES, "dwh": star.STAR_TABLES}[layer]
-    stored = read_layer(spark, default_target(spark, source_dir), layer, tables)
-    if layer == "dwh":
-        # The fact is stored partitioned by purchase month; keep its own columns.
-        stored["fact_sales"] = stored["fact_sales"].select(*star.FACT_COLUMNS)
-    return stored
-
-
 # Streams over the raw exports of ``source_dir``. Each keeps its checkpoint and
 # table under the source's job folder, so a rerun resumes and adds nothing new.
 
@@ -349,7 +340,8 @@ def _stream_dirs(spark: SparkSession, source_dir: str, name: str) -> tuple[str,
 
 
 def _raw_stream(spark: SparkSession, source_dir: str, table: str, max_files: int | None = None) -> DataFrame:
-    return streams.read_raw_stream(spark, source_dir, table, max_files, f"{SOURCE_FILES[table]}*.parquet")
+    # An export may be one file, several, or a folder of part files.
+    return streams.read_raw_stream(spark, join_path(source_dir, f"{SOURCE_FILES[table]}*.parquet"), table, max_files)
 
 
 def orders_stream_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -405,3 +397,13 @@ def category_review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     return reports.customer_cohorts(wh.fact, wh.star["dim_customer"])
+
+
+def freight_share_by_state_pair(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return reports.freight_share_by_state_pair(wh.fact, wh.star["dim_seller"], wh.star["dim_customer"])
+
+
+def payment_installment_mix_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return reports.payment_installment_mix_by_category(wh.clean["order_payments"], wh.fact, wh.star["dim_product"])

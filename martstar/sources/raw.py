@@ -83,6 +83,21 @@ def source_paths(source_dir: str, fmt: str = "parquet") -> dict[str, str]:
     return {t: f"{base}/{stem}.{fmt}" for t, stem in SOURCE_FILES.items()}
 
 
+def find_sources(spark: SparkSession, source_dir: str) -> dict[str, str]:
+    """The export of each raw table in ``source_dir``: Parquet, or CSV where only that exists."""
+    parquet, csv = source_paths(source_dir), source_paths(source_dir, "csv")
+    return {t: find_source(spark, parquet[t], csv[t]) for t in SOURCE_FILES}
+
+
+def find_source(spark: SparkSession, path: str, other: str) -> str:
+    """``other`` if only that exists, else ``path``."""
+    return other if not path_exists(spark, path) and path_exists(spark, other) else path
+
+
+def _format(path: str, fmt: str | None) -> str:
+    return fmt or ("csv" if path.rstrip("/").lower().endswith((".csv", ".csv.gz")) else "parquet")
+
+
 def as_raw_text(df: DataFrame, table: str) -> DataFrame:
     """Project a loaded export onto its declared columns; NA tokens become NULL.
 
@@ -122,10 +137,10 @@ def read_raw(
     spark: SparkSession,
     path: str,
     table: str,
-    fmt: str = "parquet",
+    fmt: str | None = None,
     multiline: bool | None = None,
 ) -> DataFrame:
-    """Read one export as a raw text table.
+    """Read one export as a raw text table. Without ``fmt`` the name of the export tells its format.
 
     Parquet is read as stored. CSV is read by header with every column as
     text, doubled quotes as the escape and, when ``multiline`` is set, quoted
@@ -134,6 +149,7 @@ def read_raw(
     """
     if multiline is None:
         multiline = table in MULTILINE_TABLES
+    fmt = _format(path, fmt)
     if fmt == "parquet":
         # The declared schema binds columns by name and spares a footer read
         # per file while planning.
@@ -155,7 +171,7 @@ def read_raw(
 def read_raw_tables(
     spark: SparkSession,
     paths: Mapping[str, str | None],
-    fmt: str = "parquet",
+    fmt: str | None = None,
     multiline: bool | None = None,
     tables: tuple[str, ...] = RAW_TABLES,
 ) -> dict[str, DataFrame]:
@@ -172,18 +188,15 @@ def read_raw_tables(
     return out
 
 
-def read_source_dir(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """Read the eight raw exports found in one folder."""
-    return read_raw_tables(spark, source_paths(source_dir, fmt), fmt)
-
-
-def read_inferred(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_inferred(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Read an export with inferred column types (parquet keeps its own types)."""
+    fmt = _format(path, fmt)
     if fmt == "csv":
         return (
             spark.read.option("header", True)
             .option("inferSchema", True)
             .option("escape", '"')
+            .option("multiLine", True)
             .csv(path)
         )
     return spark.read.format(fmt).load(path)

@@ -42,14 +42,11 @@ def read_raw_stream(
     path: str,
     table: str,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> DataFrame:
     """A raw export folder read as a stream of Parquet files, NA tokens to NULL."""
     reader = spark.readStream.schema(raw_schema(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     return as_raw_text(reader.parquet(path), table)
 
 
