@@ -7,14 +7,16 @@ windows are removed; windows are judged on the input, not on what is left.
 The corpus is its own reference, so no single index of it would fit anywhere.
 It is cut into shards along fingerprints instead: each window belongs to the
 smallest hash of the word groups in it, and equal windows have equal hashes.
-Only stretches whose fingerprint occurs in several documents travel on. In a
-shard they are streamed, in order of doc_id, through a suffix automaton of the
+Only stretches whose fingerprint occurs in several documents travel on. Where
+stretches are equal as a whole, all but those of the earliest document are
+repeated, however many there are. The different ones meet in their shard, where
+they are streamed, in order of doc_id, through a suffix automaton of the
 stretches before them. The length of the longest match that ends at each word
 tells which windows are repeated. Shards are built where their documents meet,
 so nothing that grows with the corpus is sent to every executor.
 
-A fingerprint that very many documents share would make one automaton too
-large. Its windows are grouped by a hash of all their words instead, which
+A fingerprint that very many different stretches share would make one automaton
+too large. Its windows are grouped by a hash of all their words instead, which
 spreads them over the cluster and finds the same repeats.
 
 Null texts have no words. Texts shorter than a window are left alone. Repeated
@@ -32,16 +34,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martstar.llm import words as wd
-from martstar.llm.common import row_key
+from martstar.llm.common import kept, row_key
 
 WINDOW = 50
 GROUP = 10
-#: Documents that share a fingerprint, up to which an automaton compares them.
-SHARD_DOCS = 200
+#: Different stretches that share a fingerprint, up to which an automaton compares them.
+SHARD_STRETCHES = 200
 
 
 def _stretches(window: int) -> Callable:
-    """Runs of windows with the same fingerprint: its hash, the first window and their number."""
+    """Runs of windows with the same fingerprint: its hash, the first window, their number, and a
+    digest of the windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in wd.text_slices(batches):
@@ -53,9 +56,11 @@ def _stretches(window: int) -> Callable:
             text = np.searchsorted(found.bounds, whole, "right") - 1
             new = np.flatnonzero(np.append(True, (least[1:] != least[:-1]) | (text[1:] != text[:-1]))) if len(whole) else whole
             owner = text[new]
+            digest = (np.add.reduceat(wd.mix(wd.gram_hashes(found.hashes, window)[whole]), new) if len(whole)
+                      else np.zeros(0, np.uint64))
             yield pa.record_batch({
                 "key": rows.column("key").take(pa.array(owner)), "doc_id": rows.column("doc_id").take(pa.array(owner)),
-                "fingerprint": pa.array(least[new].view(np.int64)),
+                "fingerprint": pa.array(least[new].view(np.int64)), "digest": pa.array(digest.view(np.int64)),
                 "first": pa.array((whole[new] - found.bounds[owner]).astype(np.int32)),
                 "windows": pa.array(np.diff(np.append(new, len(whole))).astype(np.int32))})
 
@@ -168,11 +173,6 @@ def _repeats(window: int) -> Callable:
                     doc_id = doc
                     inside.update(waiting)
                     waiting = []
-                if content in inside:
-                    keys.append(key)
-                    firsts.append(first)
-                    sizes.append(len(content) // 4)
-                    continue
                 waiting.append(content)
                 if not inside:
                     continue
@@ -199,14 +199,19 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("doc_id"),
                         row_key("doc_id", "text").alias("key"), "text")
     stretches = texts.mapInArrow(
-        _stretches(window), "key long, doc_id long, fingerprint long, first int, windows int")
-    shared = (stretches.groupBy("fingerprint")
-              .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("n"))
-              .where("low < high").select("fingerprint", (F.col("n") > SHARD_DOCS).alias("common")))
-    per_text = stretches.join(shared, "fingerprint").groupBy("key").agg(
-        F.collect_set(F.struct("fingerprint", "first", "windows", "common")).alias("stretches"))
-    contents = texts.join(per_text, "key").mapInArrow(
-        _contents(window), "key long, doc_id long, fingerprint long, first int, content binary")
+        _stretches(window), "key long, doc_id long, fingerprint long, digest long, first int, windows int")
+    different = stretches.groupBy("fingerprint", "digest").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    shared = (different.groupBy("fingerprint")
+              .agg(F.min("low").alias("lowest"), F.max("high").alias("highest"), F.count(F.lit(1)).alias("n"))
+              .where("lowest < highest").select("fingerprint", "n"))
+    found = kept(stretches.join(different.join(shared, "fingerprint"), ["fingerprint", "digest"]).select(
+        "key", "fingerprint", "first", "windows", (F.col("low") < F.col("doc_id")).alias("repeated"), "n"))
+    as_whole = found.where("repeated").select("key", "first", (F.col("windows") + window - 1).alias("size"))
+    per_text = found.where("NOT repeated AND n > 1").groupBy("key").agg(F.collect_set(F.struct(
+        "fingerprint", "first", "windows", (F.col("n") > SHARD_STRETCHES).alias("common"))).alias("stretches"))
+    contents = kept(texts.join(per_text, "key").mapInArrow(
+        _contents(window), "key long, doc_id long, fingerprint long, first int, content binary"))
     by_shard = (contents.where("content IS NOT NULL").repartition("fingerprint")
                 .sortWithinPartitions("fingerprint", "doc_id")
                 .mapInArrow(_repeats(window), "key long, first int, size int"))
@@ -214,14 +219,14 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     earliest = common.groupBy("fingerprint").agg(F.min("doc_id").alias("low"))
     by_window = common.join(earliest, "fingerprint").where("low < doc_id").select(
         "key", "first", F.lit(window).alias("size"))
-    return by_shard.union(by_window).groupBy("key").agg(
+    return as_whole.union(by_shard).union(by_window).groupBy("key").agg(
         F.array_sort(F.collect_set(F.struct("first", "size"))).alias("spans"))
 
 
 def _removal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, data, offsets in wd.text_slices(batches):
         found = wd.find_words(data, offsets)
-        counts, removed, kept = found.counts(), np.zeros(rows.num_rows, dtype=np.int64), []
+        counts, removed, left = found.counts(), np.zeros(rows.num_rows, dtype=np.int64), []
         raw, spans = data.tobytes(), rows.column("spans")
         for at in range(rows.num_rows):
             start, end = int(found.bounds[at]), int(found.bounds[at + 1])
@@ -230,12 +235,12 @@ def _removal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 stays[span["first"]:span["first"] + span["size"]] = False
             removed[at] = (~stays).sum()
             if not removed[at]:
-                kept.append(b" ".join(raw[offsets[at]:offsets[at + 1]].split()))
+                left.append(b" ".join(raw[offsets[at]:offsets[at + 1]].split()))
             else:
                 chosen = np.flatnonzero(stays) + start
-                kept.append(b" ".join([raw[a:b] for a, b in zip(found.starts[chosen].tolist(), found.ends[chosen].tolist())]))
+                left.append(b" ".join([raw[a:b] for a, b in zip(found.starts[chosen].tolist(), found.ends[chosen].tolist())]))
         yield pa.record_batch({"doc_id": rows.column("doc_id"), "n_words": pa.array(counts), "n_removed": pa.array(removed),
-                               "text": pa.array(kept, pa.binary()).cast(pa.string())})
+                               "text": pa.array(left, pa.binary()).cast(pa.string())})
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:

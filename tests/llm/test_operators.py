@@ -84,9 +84,9 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
             at: (len(sets[at]), group[at]) for at in range(len(texts))}
 
 
-@pytest.mark.parametrize("shard_docs", [200, 1])
-def test_repeated_passages_match_brute_force(spark, monkeypatch, shard_docs):
-    monkeypatch.setattr(repeated_passages, "SHARD_DOCS", shard_docs)
+@pytest.mark.parametrize("shard_stretches", [200, 1])
+def test_repeated_passages_match_brute_force(spark, monkeypatch, shard_stretches):
+    monkeypatch.setattr(repeated_passages, "SHARD_STRETCHES", shard_stretches)
     shared = prose(8, 70).split()
     texts = [f"{prose(at, 30)} {' '.join(shared[at:at + 60])} {prose(at + 50, 20)}" for at in range(8)]
     texts += [None, texts[2], " ".join(shared[:49])]
