@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martstar.operators.checks import enforce
-from martstar.plans import analytics, cleaning, jobs, quality, reports, star
+from martstar.plans import analytics, jobs, quality, reports, star
 from martstar.plans.model import Warehouse
 from martstar.sources.layers import default_target
 from martstar.sources.fs import join_path
