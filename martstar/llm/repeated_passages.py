@@ -38,8 +38,9 @@ from martstar.llm.common import kept, row_key
 
 WINDOW = 50
 GROUP = 10
-#: Different stretches that share a fingerprint, up to which an automaton compares them.
-SHARD_STRETCHES = 200
+#: Different stretches that share a fingerprint, up to which an automaton compares them. A stretch
+#: mostly has fewer than 100 words, so an automaton stays near 200,000 words and 100 MB.
+SHARD_STRETCHES = 2000
 
 
 def _stretches(window: int) -> Callable:
@@ -216,7 +217,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 .sortWithinPartitions("fingerprint", "doc_id")
                 .mapInArrow(_repeats(window), "key long, first int, size int"))
     common = contents.where("content IS NULL").select("key", "doc_id", "fingerprint", "first")
-    earliest = common.groupBy("fingerprint").agg(F.min("doc_id").alias("low"))
+    # Stored first, so that adaptive execution can split the join where one window is very common.
+    earliest = kept(common.groupBy("fingerprint").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                    .where("low < high").drop("high"))
     by_window = common.join(earliest, "fingerprint").where("low < doc_id").select(
         "key", "first", F.lit(window).alias("size"))
     return as_whole.union(by_shard).union(by_window).groupBy("key").agg(
