@@ -82,3 +82,13 @@ def test_replayed_batch_is_not_written_twice(spark, tmp_path):
     assert append_batch(df, target, 0) is True
     assert append_batch(df, target, 0) is False
     assert read_changes(spark, target, df.schema).count() == 1
+
+
+def test_stream_query_reads_a_folder_of_part_files(spark, tmp_path):
+    from martstar import queries
+    from rows import raw
+
+    orders = raw(spark, "orders", {"order_id": "A-1"}, {"order_id": "A-2"})
+    orders.repartition(2).write.parquet(str(tmp_path / "raw_orders.parquet"))
+    got = queries.orders_stream_merge(spark, str(tmp_path)).collect()
+    assert sorted(r["order_id"] for r in got) == ["A-1", "A-2"]
