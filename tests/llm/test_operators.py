@@ -10,7 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
-from martstar.llm import near_duplicates, repeated_passages
+from martstar.llm import class_model, near_duplicates, repeated_passages
 from martstar.llm.chat import format_windows, read_windows
 from martstar.llm.class_model import score_texts
 from martstar.llm.decontamination import contamination_report, without_benchmark
@@ -175,6 +175,46 @@ def test_class_model_beats_word_counts_on_held_out_texts(spark):
     assert (empty["n_tokens"], empty["n_known"], empty["train_tokens"]) == (1, 1, 200 * 61)
 
 
+@pytest.mark.parametrize("frequent", [20, 400])
+def test_words_without_a_symbol_get_the_class_of_their_neighbours(spark, monkeypatch, frequent):
+    """All words end alike, so only what stands next to them tells them apart."""
+    monkeypatch.setattr(class_model, "OWN_SYMBOLS", 10)
+    monkeypatch.setattr(class_model, "FREQUENT", frequent)
+    rng = random.Random(8)
+    groups = [[f"{letter}{at}xx" for at in range(100)] for letter in "abc"]
+    text = lambda: " ".join(rng.choice([f"{'abc'[at % 3]}xx", *groups[at % 3]] if at % 2 else [f"{'abc'[at % 3]}xx"])
+                            for at in range(60))
+    docs = documents(spark, *[text() for _ in range(300)])
+    model, words, total, kinds = class_model.train_class_model(docs)
+    known = dict(zip(model.words.tolist(), model.classes.tolist())) | {r["word"]: r["class"] for r in words.collect()}
+    assert (len(known), total) == (kinds, 300 * 61)
+    hashes = [class_model._tokens(*class_model.wd.text_buffer(class_model.pa.array([" ".join(group)])))[0][:-1] for group in groups]
+    classes = [{known[word] for word in group.tolist() if word in known} for group in hashes]
+    assert not (classes[0] & classes[1] or classes[0] & classes[2] or classes[1] & classes[2])
+    shares = 10 ** model.transitions
+    assert shares.sum(axis=1) == pytest.approx(1)
+
+
+def test_class_model_scores_do_not_depend_on_which_words_are_frequent(spark, monkeypatch):
+    """Words that are joined count like those known on every executor."""
+    monkeypatch.setattr(class_model, "OWN_SYMBOLS", 10)
+    docs = documents(spark, *[prose(at, 50, 300) for at in range(80)], "unseen words here", "", None)
+    docs = docs.unionAll(docs.where("doc_id = 3"))
+    monkeypatch.setattr(class_model, "FREQUENT", 10)
+    model, words, total, kinds = class_model.train_class_model(docs.where("doc_id < 60"))
+    out = score_texts(docs, docs.where("doc_id < 60")).orderBy("doc_id").collect()
+    rows = words.toArrow()
+    at = np.argsort(every := np.concatenate([model.words, rows["word"].to_numpy()]))
+    model.words, model.counts = every[at], np.concatenate([model.counts, rows["n"].to_numpy()])[at]
+    model.classes = np.concatenate([model.classes, rows["class"].to_numpy()])[at]
+    for row, (text,) in zip(out, docs.orderBy("doc_id").select("text").collect()):
+        hashes, ending, bounds = class_model._tokens(*class_model.wd.text_buffer(class_model.pa.array([text], "string")))
+        found, known, own = model.look_up(hashes, ending)
+        chances = (np.log10(np.where(known, model.counts[found], 0) + class_model.SMOOTHING) - model.sizes[own]
+                   + model.transitions[class_model._before(own, bounds), own])
+        assert (row["score"], row["n_known"]) == (pytest.approx(chances.sum()), known.sum())
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(6)
     parts = {"aa": ["ka", "lo", "mi"], "bb": ["ze", "tru", "fi"]}
