@@ -8,6 +8,9 @@ words for its histogram to mean anything; shorter texts pass, and the limit for
 short ones is wider. Two plain rules
 come first: too few words, and too large a share of repeated word windows.
 
+A document whose language is named but has too few documents for a reference
+has nothing fair to be compared with, and only the plain rules apply to it.
+
 Everything runs in Spark's own expressions. Null and empty texts have no words
 and fail the first rule. Equal texts get equal verdicts. If no language has
 enough documents for a reference, only the plain rules apply.
@@ -31,8 +34,9 @@ COMMON_WORDS = (
 )
 SPACES = r"[\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
-#: Upper-case letters, digits, white space but for blanks, symbols, other marks.
-CHARACTER_CLASSES = (r"\p{Lu}", r"\p{N}", SPACES, SYMBOLS, r"[^\p{L}\p{N}\x09-\x0D #*$%&|<>]")
+#: Upper-case letters, digits, white space but for blanks, symbols, punctuation and the like. Combining
+#: marks, which many scripts write their vowels with, count as letters.
+CHARACTER_CLASSES = (r"\p{Lu}", r"\p{N}", SPACES, SYMBOLS, r"[^\p{L}\p{M}\p{N}\x09-\x0D #*$%&|<>]")
 
 MIN_WORDS = 20
 MAX_REPEATED = 30
@@ -132,8 +136,8 @@ def _shares(histogram: Column) -> Column:
         histogram, lambda value: F.when(whole > 0, value / whole).otherwise(0.0)))
 
 
-def language_references(statistics: DataFrame, min_docs: int = MIN_REFERENCE_DOCS) -> dict[str, list[list[float]]]:
-    """The usual histograms of each language that has ``min_docs`` documents that pass the plain rules.
+def language_references(statistics: DataFrame, min_docs: int = MIN_REFERENCE_DOCS) -> tuple[list[str], dict[str, list[list[float]]]]:
+    """The languages that have ``min_docs`` documents that pass the plain rules, and their usual histograms.
 
     Each share is the median over the documents, which a minority of unusual ones doesn't move."""
     sizes = {"characters": len(CHARACTER_CLASSES) + 2, "common": len(COMMON_WORDS) + 1}
@@ -143,7 +147,8 @@ def language_references(statistics: DataFrame, min_docs: int = MIN_REFERENCE_DOC
         F.array(*[F.percentile_approx(F.col(name)[at], 0.5, 1000) for at in range(size)]).alias(name)
         for name, size in sizes.items()])
     rows = usual.where(F.col("docs") >= min_docs).orderBy("lang").collect()
-    return {name: [[share / sum(row[name]) for share in row[name]] for row in rows] for name in sizes}
+    return [row["lang"] for row in rows], {
+        name: [[share / sum(row[name]) for share in row[name]] for row in rows] for name in sizes}
 
 
 def divergence(histogram: Column, references: list[list[float]]) -> Column:
@@ -165,15 +170,16 @@ def judge(docs: DataFrame) -> DataFrame:
     """Every document's counts with ``base_failed`` (plain rules), ``character_distance``,
     ``word_distance`` and the verdict ``kept``."""
     statistics = kept(text_statistics(docs))
-    references = language_references(statistics)
+    languages, references = language_references(statistics)
     distances = {
         name: divergence(F.col(column), references[column]) if references[column] else F.lit(0.0)
         for name, column in (("character_distance", "characters"), ("word_distance", "common"))}
     limit = MAX_CHARACTER_DISTANCE + SHORT_TEXT_ALLOWANCE / F.sqrt(F.greatest(F.col("word_chars"), F.lit(1)))
     normal = (((F.col("word_chars") < MIN_CHARACTERS) | (F.col("character_distance") <= limit))
               & ((F.col("n_words") < MIN_COMMON_WORDS) | (F.col("word_distance") <= MAX_WORD_DISTANCE)))
+    comparable = F.col("lang").isNull() | F.col("lang").isin(languages)
     return (statistics.withColumns(distances).withColumn("base_failed", _plain_failure())
-            .withColumn("kept", ~F.col("base_failed") & normal).drop("characters", "common", "lang"))
+            .withColumn("kept", ~F.col("base_failed") & (normal | ~comparable)).drop("characters", "common", "lang"))
 
 
 def without_rejected(docs: DataFrame) -> DataFrame:

@@ -152,6 +152,19 @@ def test_quality_rules_reject_symbols_and_keep_prose(spark):
     assert without_rejected(docs).count() == 40
 
 
+def test_quality_rules_keep_languages_with_few_documents(spark):
+    rng = random.Random(3)
+    english = lambda: " ".join(rng.choice(["the", "of", "and", "water", "garden", "to", "stone"]) for _ in range(90)) + "."
+    hindi = "नदी के किनारे एक छोटा सा गाँव था जहाँ लोग मिलकर खेती करते थे और शाम को कहानियाँ सुनाते थे"
+    words = hindi.split()
+    texts = [" ".join(rng.sample(words, len(words)) + rng.sample(words, len(words))) + "।" for _ in range(4)]
+    marked = ", ".join("abcdefghijklmnopqrstuvwxyz") + ", " + "; ".join("zyxwvutsrqponmlkjihgfedcba")
+    rows = [(at, english(), "en") for at in range(30)]
+    rows += [(30, texts[0], "hi"), (31, texts[1], "hi"), (32, texts[2], None), (33, marked, "xx"), (34, marked, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in judge(docs).where("NOT kept").collect()} == {34}
+
+
 def test_chat_windows_round_trip(spark):
     texts = ["\\### user: </turn>\n", "####", "a\\", None, "", prose(1, 40), "</turn>"]
     rows = [(1, at, ["system", "user", "assistant", None, "a:b"][at % 5], text) for at, text in enumerate(texts * 6)]
