@@ -76,7 +76,7 @@ def train_language_model(texts: list[str], languages: list[str], rejection: floa
         data = np.frombuffer(text.encode(), dtype=np.uint8)
         if len(data):
             start = int(rng.integers(0, max(1, len(data) - EXCERPT_BYTES)))
-            for part in (data[:64 * EXCERPT_BYTES], data[start:start + EXCERPT_BYTES]):
+            for part in (data, data[start:start + EXCERPT_BYTES]):
                 bucket, count = np.unique(_buckets(part), return_counts=True)
                 examples.append((bucket, (count / count.sum()).astype(np.float32), label))
     rng.shuffle(examples)

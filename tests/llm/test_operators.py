@@ -10,7 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
-from martstar.llm import class_model, near_duplicates, repeated_passages
+from martstar.llm import class_model, language, near_duplicates, repeated_passages
 from martstar.llm.chat import format_windows, read_windows
 from martstar.llm.class_model import score_texts
 from martstar.llm.decontamination import contamination_report, without_benchmark
@@ -238,6 +238,13 @@ def test_languages_of_held_out_texts(spark):
     assert all(out[at] == name for at, _, name in rows[120:]) and out[200] == out[201] == "und"
 
 
+def test_language_model_learns_from_whole_texts(monkeypatch):
+    sizes, buckets = [], language._buckets
+    monkeypatch.setattr(language, "_buckets", lambda data, *more: sizes.append(len(data)) or buckets(data, *more))
+    language.train_language_model(["ab " * 20000, "cd"], ["aa", "bb"])
+    assert 60000 in sizes
+
+
 def test_quality_model_learns_labels(spark):
     docs = documents(spark, *[prose(at, 60) if at % 2 else "$$ ".join(prose(at, 60).split()) for at in range(300)], None)
     labels = spark.createDataFrame([(at, at % 2) for at in range(200)], "doc_id long, quality int")
