@@ -135,11 +135,12 @@ def _scoring(shared) -> Callable:
 
 
 def training_texts(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> DataFrame:
-    """A seeded sample of about ``per_language`` texts of each language (``text``, ``lang``)."""
+    """A seeded sample of about ``per_language`` different texts of each language (``text``, ``lang``)."""
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    counts = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("found"))
+    different = usable.select("lang", F.xxhash64("text").alias("key")).distinct()
+    counts = different.groupBy("lang").agg(F.count(F.lit(1)).alias("found"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    return usable.join(counts, "lang").where(draw < F.lit(per_language) / F.col("found")).select("text", "lang")
+    return usable.join(counts, "lang").where(draw < F.lit(per_language) / F.col("found")).select("text", "lang").distinct()
 
 
 def identify_language(docs: DataFrame, labelled: DataFrame, rejection: float = 0.0) -> DataFrame:

@@ -245,6 +245,12 @@ def test_language_model_learns_from_whole_texts(monkeypatch):
     assert 60000 in sizes
 
 
+def test_repeated_texts_are_learned_once(spark):
+    rows = [(prose(0, 9), "aa")] * 300 + [(prose(at, 9), "aa") for at in range(1, 101)] + [(prose(0, 9), "bb")]
+    found = language.training_texts(spark.createDataFrame(rows, "text string, lang string")).collect()
+    assert sorted(map(tuple, found)) == sorted(set(rows))
+
+
 def test_quality_model_learns_labels(spark):
     docs = documents(spark, *[prose(at, 60) if at % 2 else "$$ ".join(prose(at, 60).split()) for at in range(300)], None)
     labels = spark.createDataFrame([(at, at % 2) for at in range(200)], "doc_id long, quality int")
