@@ -47,13 +47,20 @@ class LanguageModel:
     threshold: float = 0.0
 
 
-def _buckets(data: np.ndarray) -> np.ndarray:
-    """Bucket of the two-, three- and four-byte group at each position; groups past the end use zeros."""
+def _buckets(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Bucket of the two-, three- and four-byte group at each position; groups past the end of a text use zeros."""
     padded = np.zeros(len(data) + 3, dtype=np.uint32)
     padded[:len(data)] = wd._LOWER[data]
-    two = padded[:-3] | padded[1:-2] << np.uint32(8)
-    three = two | padded[2:-1] << np.uint32(16)
-    four = three | padded[3:] << np.uint32(24)
+
+    def following(step: int) -> np.ndarray:
+        found = padded[step:len(data) + step] << np.uint32(8 * step)
+        for back in range(1, step + 1):
+            found[ends[ends >= back] - back] = 0
+        return found
+
+    two = padded[:-3] | following(1)
+    three = two | following(2)
+    four = three | following(3)
     hashed = [(group * np.uint32(factor)) >> np.uint32(16)
               for group, factor in ((two, 0x9E3779B1), (three ^ np.uint32(0x5BD1E995), 0x85EBCA6B), (four, 0xC2B2AE35))]
     return np.stack(hashed)
@@ -77,7 +84,7 @@ def train_language_model(texts: list[str], languages: list[str], rejection: floa
         if len(data):
             start = int(rng.integers(0, max(1, len(data) - EXCERPT_BYTES)))
             for part in (data, data[start:start + EXCERPT_BYTES]):
-                bucket, count = np.unique(_buckets(part), return_counts=True)
+                bucket, count = np.unique(_buckets(part, np.array([len(part)])), return_counts=True)
                 examples.append((bucket, (count / count.sum()).astype(np.float32), label))
     rng.shuffle(examples)
     held_out = max(1, len(examples) // 10)
@@ -116,7 +123,7 @@ def _scoring(shared) -> Callable:
             if len(filled):
                 lettered[filled] = np.add.reduceat(_LETTERS[data], offsets[filled], dtype=np.int64) > 0
                 if model.languages:
-                    for bucket in _buckets(data):
+                    for bucket in _buckets(data, offsets[1:]):
                         total[filled] += np.add.reduceat(model.table[bucket], offsets[filled], axis=0)
             texts = rows.column("text")
             for at in np.flatnonzero(~lettered & (sizes > 0)):

@@ -251,6 +251,14 @@ def test_repeated_texts_are_learned_once(spark):
     assert sorted(map(tuple, found)) == sorted(set(rows))
 
 
+def test_language_groups_end_with_their_text():
+    texts = [b"", b"ab", b"c", b"", b"defgh", b"ij"]
+    ends = np.cumsum([len(text) for text in texts])
+    alone = [language._buckets(np.frombuffer(text, dtype=np.uint8), np.array([len(text)])) for text in texts]
+    joined = language._buckets(np.frombuffer(b"".join(texts), dtype=np.uint8), ends)
+    assert (joined == np.concatenate(alone, axis=1)).all()
+
+
 def test_quality_model_learns_labels(spark):
     docs = documents(spark, *[prose(at, 60) if at % 2 else "$$ ".join(prose(at, 60).split()) for at in range(300)], None)
     labels = spark.createDataFrame([(at, at % 2) for at in range(200)], "doc_id long, quality int")
