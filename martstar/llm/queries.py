@@ -13,9 +13,12 @@ from martstar.llm.decontamination import contamination_report
 from martstar.llm.language import identify_language
 from martstar.llm.mixing import plan_mix, word_count
 from martstar.llm.near_duplicates import near_duplicate_groups
+from martstar.llm.periodic_runs import collapse_runs
 from martstar.llm.quality_model import score_quality
 from martstar.llm.quality_rules import judge
 from martstar.llm.repeated_passages import remove_repeated_passages
+from martstar.llm.token_alignment import rate_links
+from martstar.llm.token_counts import count_tokens
 from martstar.llm.token_store import read_tokens, write_tokens
 from martstar.sources.fs import join_path
 
@@ -93,3 +96,32 @@ def class_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = score_texts(docs, docs.where(~_held_out(10, 0)))
     return scored.select("doc_id", _held_out(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """The longest run of repeated words in each document, and digests of all runs and of the text without them."""
+    let_workers_import(docs.sparkSession)
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period))
+    longest = F.array_min(F.transform("runs", lambda run: F.struct(
+        (-run.length).alias("shorter"), run.start.alias("start"), run.period.alias("period"))))
+    return collapse_runs(docs).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", (-F.col("longest.shorter")).alias("length"),
+        "longest.period", F.expr("-1000 * longest.shorter DIV longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many tokens each document has, and whether it is too long for a context of 4,096."""
+    counts = count_tokens(_table(spark, source_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each other in each document, and how common those links are."""
+    return rate_links(_table(spark, source_dir, "documents"), _tokenizer("byte_bpe_50k.json"),
+                      _tokenizer("piece_bpe_32k.model")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")
