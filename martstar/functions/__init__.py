@@ -26,7 +26,6 @@ from martstar.functions.parse import (
     parse_integral,
     parse_number,
     parse_timestamp,
-    parse_timestamp_strict,
     timestamp_parses,
 )
 from martstar.functions.text import (
@@ -62,7 +61,6 @@ __all__ = [
     "parse_integral",
     "parse_number",
     "parse_timestamp",
-    "parse_timestamp_strict",
     "percent",
     "percent_or_zero",
     "present",

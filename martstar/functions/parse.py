@@ -31,8 +31,6 @@ NUMBER_PATTERN = (
 TIMESTAMP_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 
 _PLAIN_INTEGER = r"\A[+-]?[0-9]+\z"
-# Holds every bigint with its decimals, so that no digit is lost on the way.
-_EXACT = "DECIMAL(38,18)"
 
 ColumnOrName = Column | str
 
@@ -68,22 +66,26 @@ def parse_number(col: ColumnOrName, places: int = 2) -> Column:
     return round_half_even(parse_double(col), places)
 
 
+def _integral(text: Column) -> Column:
+    """The whole number that an accepted number text stands for, told from its digits: they may have a
+    fraction or an exponent, as long as no digit but 0 is left behind the point."""
+    parts = F.split(F.lower(text), "e", 2)
+    decimals = F.length(F.regexp_extract(parts[0], r"\.([0-9]+)", 1))
+    digits = F.ltrim(F.regexp_replace(parts[0], "[+.-]", ""), F.lit("0"))
+    leading = F.rtrim(digits, F.lit("0"))
+    exponent = F.when(F.size(parts) == 1, 0).otherwise(F.get(parts, F.lit(1)).try_cast("int")).cast("long")
+    zeros = F.length(digits) - F.length(leading) + exponent - decimals
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    # Twenty digits are more than a bigint holds.
+    shifted = F.concat(sign, leading, F.repeat(F.lit("0"), F.least(zeros, F.lit(20)).cast("int"))).try_cast("long")
+    return (F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("long"))
+            .when(leading == "", F.lit(0).cast("long")).when(zeros >= 0, shifted))
+
+
 def parse_integral(col: ColumnOrName) -> Column:
     """Text to bigint: any accepted number that is integral (``'01'``, ``'3.0'``,
     ``'1e3'``); fractional, out-of-range or invalid text gives NULL."""
-    if isinstance(col, str):
-        t = _number_text_sql(col)
-        d = f"try_cast({t} AS DOUBLE)"
-        return F.expr(
-            f"coalesce(CASE WHEN {t} RLIKE r'{_PLAIN_INTEGER}' THEN try_cast({t} AS BIGINT) END, "
-            f"CASE WHEN rint({d}) = {d} AND try_cast({t} AS {_EXACT}) % 1 = 0 "
-        f"THEN try_cast(try_cast({t} AS {_EXACT}) AS BIGINT) END)"
-        )
-    core = number_text(col)
-    exact = F.when(core.rlike(_PLAIN_INTEGER), core.try_cast("long"))
-    value = core.try_cast("double")
-    whole = core.try_cast(_EXACT)
-    return F.coalesce(exact, F.when((F.rint(value) == value) & (whole % 1 == 0), whole.try_cast("long")))
+    return _integral(number_text(col))
 
 
 TEXT_PREFIX = "_num_"
@@ -97,13 +99,7 @@ def with_number_texts(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def integral_of_text(name: str) -> Column:
     """:func:`parse_integral` of a column added by :func:`with_number_texts`."""
-    t = _ref(TEXT_PREFIX + name)
-    d = f"try_cast({t} AS DOUBLE)"
-    return F.expr(
-        f"coalesce(CASE WHEN {t} RLIKE r'{_PLAIN_INTEGER}' THEN try_cast({t} AS BIGINT) END, "
-        f"CASE WHEN rint({d}) = {d} AND try_cast({t} AS {_EXACT}) % 1 = 0 "
-        f"THEN try_cast(try_cast({t} AS {_EXACT}) AS BIGINT) END)"
-    )
+    return _integral(F.col(_ref(TEXT_PREFIX + name)))
 
 
 def number_of_text(name: str, places: int = 2) -> Column:
@@ -125,8 +121,3 @@ def parse_timestamp(col: ColumnOrName) -> Column:
 def timestamp_parses(col: ColumnOrName) -> Column:
     """True when the text is a valid timestamp under the accepted layouts."""
     return parse_timestamp(col).isNotNull()
-
-
-def parse_timestamp_strict(col: ColumnOrName) -> Column:
-    """Text to ``timestamp_ntz``; text that does not parse raises (ANSI cast)."""
-    return (F.col(col) if isinstance(col, str) else col).cast("timestamp_ntz")

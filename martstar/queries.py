@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martstar.operators.checks import enforce
-from martstar.plans import analytics, jobs, quality, reports, star
+from martstar.plans import analytics, jobs, quality, rejects, reports, star
 from martstar.plans.model import Warehouse
 from martstar.sources.layers import default_target
 from martstar.sources.fs import join_path
@@ -47,6 +47,10 @@ def order_timestamp_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.order_timestamp_rejects(_wh(spark, source_dir).raw["orders"])
 
 
+def cleaning_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rejects.cleaning_rejects(_wh(spark, source_dir).raw)
+
+
 def dedup_drop_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.dedup_drop_counts(_wh(spark, source_dir).raw)
 

@@ -90,7 +90,9 @@ def test_negative_zero_is_removed(spark):
 @pytest.mark.parametrize(
     "raw, expected",
     [("1", 1), ("01", 1), ("1.0", 1), ("3.0", 3), ("5.0", 5), ("4 ", 4), ("1e3", 1000), ("+7", 7), ("0", 0),
-     ("2.5", None), ("x", None), ("cinco", None), ("99999999999999999999", None), (None, None)],
+     ("2.5", None), ("x", None), ("cinco", None), ("99999999999999999999", None), (None, None),
+     ("0E40", 0), ("-0.000e-9", 0), ("3.0000000000000000000000001", None), ("1200e-2", 12), ("-.5e1", -5), ("1e-1", None),
+     ("9223372036854775807.0", 9223372036854775807), ("9.3e18", None), ("1e999999999999", None), ("0e999999999999", 0)],
 )
 def test_parse_integral(spark, raw, expected):
     assert one(spark, parse_integral, raw) == expected
