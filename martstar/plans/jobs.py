@@ -1,15 +1,14 @@
 """End-to-end jobs: ingest, the gated clean and star loads, the full warehouse
 refresh, the sales report and the database export.
 
-Actions happen only here. A layer is persisted before its gate so that the
-rows written are exactly the rows checked, and a failed gate raises before the
-layer (and any later one) is written.
+Actions happen only here. A layer is written first and its gate then reads what
+was written. Only a layer that passes becomes visible, all tables at once, so a
+failed gate or write leaves the layer (and any later one) as it was.
 """
 
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 from functools import reduce
 
@@ -34,50 +33,33 @@ from martstar.operators.checks import enforce
 from martstar.plans import analytics, cleaning, quality, star
 from martstar.plans.model import Warehouse
 from martstar.sources.layers import (
+    MONTH_COLUMN,
+    counts_frame,
     read_jdbc_table,
     read_layer,
+    releases,
     row_counts,
-    counts_frame,
+    stored,
     write_jdbc_table,
     write_layer,
 )
-from martstar.sources.raw import ORD, RAW_TABLES, read_inferred, read_raw_tables
+from martstar.sources.raw import ORD, RAW_COLUMNS, RAW_TABLES, read_inferred, read_raw_tables
 
 log = logging.getLogger(__name__)
 
 RAW_LAYER, CLEAN_LAYER, STAR_LAYER = "raw", "clean", "dwh"
 
 
-def _persist(tables: Mapping[str, DataFrame], parallel: int = 8) -> dict[str, DataFrame]:
-    """Persist every table and fill the caches with concurrent jobs, so that
-    the gate and the writes read each table's rows once computed."""
-
-    def fill(df: DataFrame) -> DataFrame:
-        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-        cached.count()
-        return cached
-
-    workers = max(1, min(parallel, len(tables)))
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        futures = {k: pool.submit(fill, v) for k, v in tables.items()}
-        return {k: f.result() for k, f in futures.items()}
-
-
-def _unpersist(tables: Mapping[str, DataFrame]) -> None:
-    for v in tables.values():
-        v.unpersist()
-
-
 def raw_ingest(
     spark: SparkSession,
     paths: Mapping[str, str | None],
     target: str,
     fmt: str | None = None,
-    multiline: bool | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Load the eight exports as text tables (NA tokens to NULL, ``_ord`` kept)
     and replace the raw layer under ``target``. An absent source gives an empty
-    table. Returns ``(table, n_rows)`` read back from the written layer."""
+    table. Returns ``(table, n_rows)``."""
     raw = read_raw_tables(spark, paths, fmt, multiline)
     return counts_frame(spark, write_layer(raw, target, RAW_LAYER))
 
@@ -93,27 +75,18 @@ def gate_star(star_tables: Mapping[str, DataFrame], clean: Mapping[str, DataFram
 
 
 def load_clean(raw: Mapping[str, DataFrame], target: str) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Clean, gate and write the clean layer. Returns the persisted clean
-    tables (for the star) and their stored row counts."""
-    clean = _persist(cleaning.clean_layer(raw))
-    try:
-        gate_clean(clean)
-    except Exception:
-        _unpersist(clean)
-        raise
-    written = write_layer(clean, target, CLEAN_LAYER)
-    return clean, counts_frame(session_of(clean), written)
+    """Clean the raw tables, write and gate them, and make them the clean layer.
+    Returns the stored tables (for the star) and their row counts."""
+    counts = write_layer(cleaning.clean_layer(raw), target, CLEAN_LAYER, gate_clean)
+    spark = session_of(raw)
+    return read_layer(spark, target, CLEAN_LAYER, cleaning.CLEAN_TABLES), counts_frame(spark, counts)
 
 
 def load_star(clean: Mapping[str, DataFrame], target: str) -> DataFrame:
-    """Build, gate and write the star from clean tables; returns stored counts."""
-    tables = _persist(star.star_schema(clean))
-    try:
-        gate_star(tables, clean)
-        written = write_layer(tables, target, STAR_LAYER)
-    finally:
-        _unpersist(tables)
-    return counts_frame(session_of(clean), written)
+    """Build the star from clean tables, write and gate it, and make it the star
+    layer; returns its row counts."""
+    counts = write_layer(star.star_schema(clean), target, STAR_LAYER, lambda tables: gate_star(tables, clean))
+    return counts_frame(session_of(clean), counts)
 
 
 def session_of(tables: Mapping[str, DataFrame]) -> SparkSession:
@@ -122,16 +95,26 @@ def session_of(tables: Mapping[str, DataFrame]) -> SparkSession:
 
 def clean_layer_job(raw: Mapping[str, DataFrame], target: str) -> DataFrame:
     """Clean the raw tables, gate them and replace the clean layer; rows per
-    clean table. Nothing is written when the gate fails."""
-    clean, counts = load_clean(raw, target)
-    _unpersist(clean)
-    return counts
+    clean table. The layer stays as it was when the gate fails."""
+    return load_clean(raw, target)[1]
 
 
 def star_schema_job(clean: Mapping[str, DataFrame], target: str) -> DataFrame:
     """Build the star from clean tables, gate it and replace the star layer;
-    rows per star table. Nothing is written when the gate fails."""
-    return load_star(clean, target)
+    rows per star table. The layer stays as it was when the gate fails."""
+    return load_star(stored(clean), target)
+
+
+def star_releases(spark: SparkSession, target: str) -> DataFrame:
+    """Every readable release of the star: ``(release, table, is_current, n_rows)``."""
+    found = releases(spark, target, STAR_LAYER)
+    counts = [
+        row_counts(one.read(spark, star.STAR_TABLES)).select(
+            F.lit(one.number).alias("release"), "table", F.lit(one == found[-1]).alias("is_current"), "n_rows")
+        for one in found
+    ]
+    empty = spark.createDataFrame([], "release int, table string, is_current boolean, n_rows bigint")
+    return reduce(DataFrame.unionByName, counts, empty)
 
 
 def warehouse_load(
@@ -139,22 +122,19 @@ def warehouse_load(
     paths: Mapping[str, str | None],
     target: str,
     fmt: str | None = None,
-    multiline: bool | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Full refresh: raw (unchecked) -> clean (gated) -> star (gated).
 
     A failed clean gate writes neither clean nor star; a failed star gate
     leaves the freshly written clean layer and the old star. Each layer is
     replaced in full, so a rerun gives identical tables. Returns rows per star
-    table, read back from the written star.
+    table.
     """
     raw_ingest(spark, paths, target, fmt, multiline)
     raw = read_layer(spark, target, RAW_LAYER, RAW_TABLES)
     clean, _ = load_clean(raw, target)
-    try:
-        return load_star(clean, target)
-    finally:
-        _unpersist(clean)
+    return load_star(clean, target)
 
 
 def sales_report(wide: DataFrame) -> DataFrame:
@@ -210,16 +190,23 @@ def star_export_database(
     """Gate the star, then replace the rows of its six database tables
     (dimensions before the fact), keeping the table definitions. Returns
     ``(table, n_rows)`` counted back from the database."""
-    tables = _persist(star_tables)
-    try:
-        gate_star(tables, clean)
-        for name in star.STAR_TABLES:
-            write_jdbc_table(tables[name], url, schema, name, properties)
-    finally:
-        _unpersist(tables)
+    tables = stored(star_tables)
+    gate_star(tables, clean)
+    for name in star.STAR_TABLES:
+        write_jdbc_table(tables[name].drop(MONTH_COLUMN), url, schema, name, properties)
     spark = session_of(star_tables)
-    stored = {name: read_jdbc_table(spark, url, schema, name, properties) for name in star.STAR_TABLES}
-    return row_counts(stored)
+    return row_counts({name: read_jdbc_table(spark, url, schema, name, properties) for name in star.STAR_TABLES})
+
+
+def csv_exports_load(spark: SparkSession, paths: Mapping[str, str | None], target: str) -> DataFrame:
+    """Load CSV exports, each a file or a folder of files read in the order of their names, into the
+    raw layer. Returns every record as ``(table, position, fields)``, positions counting from 1
+    through all files of a table."""
+    raw_ingest(spark, paths, target, "csv")
+    raw = read_layer(spark, target, RAW_LAYER, RAW_TABLES)
+    return reduce(DataFrame.unionByName, [
+        raw[table].select(F.lit(table).alias("table"), F.col(ORD).alias("position"), F.array(*columns).alias("fields"))
+        for table, columns in RAW_COLUMNS.items()])
 
 
 SHAPE_SOURCES = ("orders", "order_items", "products", "product_category_translation", "order_payments")

@@ -21,6 +21,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders in ``path``; none if it doesn't exist."""
+    fs, hpath = _hadoop_path(spark, path)
+    return [one.getPath().getName() for one in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file in one step; an error if it exists."""
+    fs, hpath = _hadoop_path(spark, path)
+    fs.create(hpath, False).close()
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")

@@ -7,13 +7,15 @@ the row's position in the export and decides which duplicate is kept later.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martstar.functions.text import null_if_na_sql
-from martstar.sources.fs import path_exists
+from martstar.sources.fs import join_path, path_exists, shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -67,10 +69,6 @@ SOURCE_FILES: dict[str, str] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_COLUMNS)
 
-#: Tables whose values hold line breaks.
-MULTILINE_TABLES = ("order_reviews",)
-
-
 def raw_schema(table: str) -> T.StructType:
     """All business columns as nullable text, plus ``_ord`` as bigint."""
     fields = [T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS[table]]
@@ -111,21 +109,25 @@ def as_raw_text(df: DataFrame, table: str) -> DataFrame:
     ]
     if ORD in present_cols:
         exprs.append(f"CAST(`{ORD}` AS BIGINT) AS `{ORD}`")
-    else:
-        # Exports without a sequence column get one: by file name, then by row. Spark reads large
-        # files first, but keeps the order of rows within a file.
-        exprs.append(f"{_file_place(df)} + shiftright(monotonically_increasing_id(), 33) * {1 << 26}L "
-                     f"+ monotonically_increasing_id() % {1 << 33}L AS `{ORD}`")
     return df.selectExpr(*exprs)
 
 
-def _file_place(df: DataFrame) -> str:
-    """SQL for the place of a row's file among the files of its export, in steps of 2^43."""
-    files = sorted(df.inputFiles())
-    if len(files) < 2:
-        return "0L"
-    listed = ", ".join("'" + name.rsplit("/", 1)[-1].replace("\\", "\\\\").replace("'", "\\'") + "'" for name in files)
-    return f"array_position(array({listed}), substring_index(input_file_name(), '/', -1)) * {1 << 43}L"
+def number_rows(df: DataFrame) -> DataFrame:
+    """Number the rows of a file source from 1 in ``_ord``, by file name, then by place in the file.
+
+    Rows are stored once with the part of the file they came from, so that reading a file in other
+    parts later can't change their numbers. Parts are counted, and each row gets the sum of the parts
+    before its own plus its place there. Only one row for each part ever meets in one task."""
+    spark = df.sparkSession
+    path = join_path(shared_dir(spark), "martstar-exports", uuid.uuid4().hex)
+    df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+              F.monotonically_increasing_id().alias("_row")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    parts = rows.groupBy("_file", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = F.coalesce(F.sum("_rows").over(Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = parts.select("_file", "_block", (before - F.col("_first") + 1).alias("_offset"))
+    return rows.join(F.broadcast(offsets), ["_file", "_block"]).select(
+        *df.columns, (F.col("_row") + F.col("_offset")).alias(ORD))
 
 
 def empty_raw(spark: SparkSession, table: str) -> DataFrame:
@@ -138,17 +140,15 @@ def read_raw(
     path: str,
     table: str,
     fmt: str | None = None,
-    multiline: bool | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read one export as a raw text table. Without ``fmt`` the name of the export tells its format.
 
     Parquet is read as stored. CSV is read by header with every column as
-    text, doubled quotes as the escape and, when ``multiline`` is set, quoted
-    line breaks inside values (such files cannot be split across tasks). By
-    default that holds for tables with free text.
+    text and doubled quotes as the escape, and its rows are numbered unless the
+    export does so itself. Values may hold quoted line breaks, so a file can't be
+    split across tasks; pass ``multiline=False`` for large files without any.
     """
-    if multiline is None:
-        multiline = table in MULTILINE_TABLES
     fmt = _format(path, fmt)
     if fmt == "parquet":
         # The declared schema binds columns by name and spares a footer read
@@ -163,6 +163,8 @@ def read_raw(
             .option("encoding", "UTF-8")
             .csv(path)
         )
+        if ORD not in df.columns:
+            df = number_rows(df)
     else:
         raise ValueError(f"unsupported raw format: {fmt}")
     return as_raw_text(df, table)
@@ -172,7 +174,7 @@ def read_raw_tables(
     spark: SparkSession,
     paths: Mapping[str, str | None],
     fmt: str | None = None,
-    multiline: bool | None = None,
+    multiline: bool = True,
     tables: tuple[str, ...] = RAW_TABLES,
 ) -> dict[str, DataFrame]:
     """Read the raw tables (all eight by default); an absent or unset source

@@ -4,11 +4,12 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from martstar.operators.checks import DataQualityError
 from martstar.plans import jobs
 from martstar.sources.fs import path_exists
-from martstar.sources.layers import read_layer
+from martstar.sources.layers import read_layer, releases
 from martstar.sources.raw import RAW_TABLES, SOURCE_FILES, source_paths
 from rows import raw_layer
 from support import data_dir
@@ -37,11 +38,31 @@ def test_failed_clean_gate_writes_no_clean_or_star(spark, tmp_path):
     target = str(tmp_path / "wh")
     with pytest.raises(DataQualityError, match="failed checks"):
         jobs.warehouse_load(spark, source_paths(data_dir("odd")), target)
-    assert path_exists(spark, os.path.join(target, "raw", "orders"))
-    assert not path_exists(spark, os.path.join(target, "clean"))
+    assert [one.number for one in releases(spark, target, "raw")] == [1]
+    assert releases(spark, target, "clean") == []
+    with pytest.raises(FileNotFoundError):
+        read_layer(spark, target, "clean", ["orders"])
     assert not path_exists(spark, os.path.join(target, "dwh"))
 
 
+def test_a_failed_write_leaves_the_old_release(spark, tmp_path):
+    target = str(tmp_path / "wh")
+    clean, _ = jobs.load_clean(raw_layer(spark), target)
+    jobs.load_star(clean, target)
+    before, reading = snapshot(spark, target, "dwh", STAR), read_layer(spark, target, "dwh", ["dim_seller"])["dim_seller"]
+    # One table fails while the others are written.
+    broken = clean["sellers"].withColumn("seller_city", F.raise_error(F.lit("disk full")).cast("string"))
+    with pytest.raises(Exception, match="disk full"):
+        jobs.load_star({**clean, "sellers": broken}, target)
+    assert snapshot(spark, target, "dwh", STAR) == before
+    jobs.load_star({**clean, "sellers": clean["sellers"].limit(0)}, target)
+    assert read_layer(spark, target, "dwh", ["dim_seller"])["dim_seller"].count() == 0
+    # Whoever read the old release can go on.
+    assert reading.count() == 1
+    listed = {(r["release"], r["is_current"]): r["n_rows"] for r in jobs.star_releases(spark, target).where("table = 'dim_seller'").collect()}
+    assert listed == {(1, False): 1, (3, True): 0}
+
+
 def test_failed_star_gate_keeps_clean_and_old_star(spark, tmp_path):
     target = str(tmp_path / "wh")
     good = raw_layer(spark)
@@ -150,7 +171,8 @@ def test_stored_fact_is_partitioned_by_month(spark, tmp_path):
 
     target = str(tmp_path / "wh")
     jobs.warehouse_load(spark, source_paths(data_dir("sf0.001")), target)
-    folders = [p for p in os.listdir(os.path.join(target, "dwh", "fact_sales")) if p.startswith("purchase_month=")]
+    [star] = releases(spark, target, "dwh")
+    folders = [p for p in os.listdir(os.path.join(star.path, "fact_sales")) if p.startswith("purchase_month=")]
     assert len(folders) > 1
     stored = read_layer(spark, target, "dwh", ["fact_sales"])["fact_sales"].select(*FACT_COLUMNS)
     built = Warehouse.from_dir(spark, data_dir("sf0.001")).fact
@@ -169,3 +191,19 @@ def test_partitioned_database_read(spark):
                             lower_bound=1, upper_bound=10, num_partitions=4)
     assert split.rdd.getNumPartitions() == 4
     assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
+
+
+def test_csv_exports_count_through_their_files(spark, tmp_path):
+    # Made-up exports: the first file is the smallest, and values hold line breaks, quotes and backslashes.
+    folder = tmp_path / "raw_sellers.csv"
+    folder.mkdir()
+    header = "seller_id,seller_zip_code_prefix,seller_city,seller_state\n"
+    (folder / "a.csv").write_text(header + 'S-1,007,"vila\n ""nova"", alta",AC\n')
+    (folder / "b.csv").write_text(header + "".join(f"S-{at},,\\n{at},RO\n" for at in range(2, 2002)))
+    (folder / "c.csv").write_text(header + 'S-2002,"",NA," "\n')
+    paths = {table: None for table in RAW_TABLES} | {"sellers": str(folder)}
+    rows = jobs.csv_exports_load(spark, paths, str(tmp_path / "wh")).orderBy("position").collect()
+    assert [row["position"] for row in rows] == list(range(1, 2003))
+    assert [row["fields"][0] for row in rows] == [f"S-{at}" for at in range(1, 2003)]
+    assert rows[0]["fields"] == ["S-1", "007", 'vila\n "nova", alta', "AC"]
+    assert rows[1]["fields"] == ["S-2", None, "\\n2", "RO"] and rows[-1]["fields"] == ["S-2002", None, None, " "]
