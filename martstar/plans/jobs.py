@@ -82,10 +82,10 @@ def load_clean(raw: Mapping[str, DataFrame], target: str) -> tuple[dict[str, Dat
     return read_layer(spark, target, CLEAN_LAYER, cleaning.CLEAN_TABLES), counts_frame(spark, counts)
 
 
-def load_star(clean: Mapping[str, DataFrame], target: str) -> DataFrame:
+def load_star(clean: Mapping[str, DataFrame], target: str, release: int | None = None) -> DataFrame:
     """Build the star from clean tables, write and gate it, and make it the star
-    layer; returns its row counts."""
-    counts = write_layer(star.star_schema(clean), target, STAR_LAYER, lambda tables: gate_star(tables, clean))
+    layer; returns its row counts. ``release`` numbers it, by default onwards from the last."""
+    counts = write_layer(star.star_schema(clean), target, STAR_LAYER, lambda tables: gate_star(tables, clean), release)
     return counts_frame(session_of(clean), counts)
 
 

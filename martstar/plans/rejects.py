@@ -1,4 +1,5 @@
-"""What cleaning leaves behind: rows it drops and values it can't parse, with the reason.
+"""What gets lost on the way to the star: rows that cleaning drops, values it can't parse, and items that the
+sales fact leaves out, each with the reason.
 
 Every raw row meets one fate, the first of these that applies:
 
@@ -24,6 +25,7 @@ from martstar.functions.parse import integral_of_text, number_of_text, with_numb
 from martstar.functions.text import present
 from martstar.operators.relational import ORD
 from martstar.plans.cleaning import ORDER_TIMESTAMPS, PRODUCT_MEASURES
+from martstar.plans.star import item_totals
 
 
 @dataclass(frozen=True)
@@ -102,3 +104,29 @@ def table_rejects(raw: DataFrame, table: str) -> DataFrame:
 def cleaning_rejects(raw: Mapping[str, DataFrame]) -> DataFrame:
     """The rejects of all seven tables that are cleaned."""
     return reduce(DataFrame.unionByName, [table_rejects(raw[table], table) for table in CLEANING_RULES])
+
+
+def fact_rejects(clean: Mapping[str, DataFrame]) -> DataFrame:
+    """Clean order items that never reach the sales fact, with everything that keeps them out: no such
+    ``order``, no ``purchase_time``, no ``payment``, no positive ``price_total`` to share the payment
+    by, an unknown ``product`` or an unknown ``customer``."""
+    items = clean["order_items"].select("order_id", "order_item_id", "price", "product_id")
+    orders = clean["orders"].select("order_id", "customer_id", F.col("order_purchase_timestamp").alias("_bought"), F.lit(True).alias("_order"))
+
+    def known(table: str, key: str) -> DataFrame:
+        return clean[table].select(key).distinct().withColumn(f"_{table}", F.lit(True))
+
+    joined = (items.join(orders, "order_id", "left").join(known("order_payments", "order_id"), "order_id", "left")
+              .join(item_totals(clean["order_items"]), "order_id", "left").join(known("products", "product_id"), "product_id", "left")
+              .join(known("customers", "customer_id"), "customer_id", "left"))
+    ordered = F.col("_order").isNotNull()
+    conditions = {
+        "order": ~ordered,
+        "purchase_time": ordered & F.col("_bought").isNull(),
+        "payment": F.col("_order_payments").isNull(),
+        "price_total": F.coalesce(F.col("sum_prices"), F.lit(0.0)) <= 0,
+        "product": F.col("_products").isNull(),
+        "customer": ordered & F.col("_customers").isNull(),
+    }
+    reasons = F.array_compact(F.array(*[F.when(condition, reason) for reason, condition in conditions.items()]))
+    return joined.select("order_id", "order_item_id", "price", reasons.alias("reasons")).where(F.size("reasons") > 0)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martstar.operators.checks import enforce
-from martstar.plans import analytics, jobs, quality, rejects, reports, star
+from martstar.plans import analytics, baskets, customers, forecast, fulfilment, jobs, quality, rejects, reports, reviews, star
 from martstar.plans.model import Warehouse
 from martstar.sources.layers import default_target
 from martstar.sources.fs import join_path
@@ -411,3 +411,41 @@ def freight_share_by_state_pair(spark: SparkSession, source_dir: str) -> DataFra
 def payment_installment_mix_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     return reports.payment_installment_mix_by_category(wh.clean["order_payments"], wh.fact, wh.star["dim_product"])
+
+
+def fact_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rejects.fact_rejects(_wh(spark, source_dir).clean)
+
+
+# People, baskets and the way of an order.
+
+def customer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    clean = _wh(spark, source_dir).clean
+    return customers.customer_address_history(clean["orders"], clean["customers"])
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return customers.customer_rfm_scores(wh.fact, wh.star["dim_customer"])
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.products_bought_together(_wh(spark, source_dir).fact)
+
+
+def fulfilment_stage_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fulfilment.fulfilment_stage_times(_wh(spark, source_dir).clean["orders"])
+
+
+def open_orders_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return fulfilment.open_orders_by_day(wh.clean["orders"], wh.star["dim_date"])
+
+
+def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return forecast.category_demand_forecast(wh.fact, wh.star["dim_product"])
+
+
+def review_words_by_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reviews.review_words_by_score(_wh(spark, source_dir).raw["order_reviews"])
