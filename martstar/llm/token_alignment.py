@@ -36,8 +36,8 @@ from pyspark.sql import functions as F
 from martstar.llm.common import fresh_folder
 from martstar.llm.words import lists, text_slices
 
-BLOCK_BYTES = 8 << 20
-_CACHED_WORDS = 500_000
+BLOCK_BYTES = 1 << 20
+_CACHED_WORDS = 150_000
 _B_BITS = 24
 _pairs: dict[int, TokenizerPair] = {}
 
