@@ -8,13 +8,15 @@ folder (``spark.checkpoint.dir``), in a sub-folder named after the source.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martstar.operators.checks import enforce
 from martstar.plans import analytics, baskets, customers, forecast, fulfilment, jobs, quality, rejects, reports, reviews, star
 from martstar.plans.model import Warehouse
 from martstar.sources.layers import default_target
-from martstar.sources.fs import join_path
+from martstar.sources.fs import describe_files, join_path
 from martstar.sources.raw import SOURCE_FILES, find_sources
 from martstar.streaming import jobs as streams
 
@@ -335,11 +337,14 @@ def price_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.price_quantiles_approx(_wh(spark, source_dir).clean["order_items"])
 
 
-# Streams over the raw exports of ``source_dir``. Each keeps its checkpoint and
-# table under the source's job folder, so a rerun resumes and adds nothing new.
+# Streams over the raw exports of ``source_dir``. Each keeps its checkpoint and table under the source's
+# job folder, so a rerun over the same files adds nothing new. Files that were added or replaced are read
+# into a new table: a stream takes each path only once and would miss what replaced it.
 
 def _stream_dirs(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
-    base = join_path(default_target(spark, source_dir), "stream", name)
+    files = describe_files(spark, join_path(source_dir, "raw_*.parquet"))
+    state = hashlib.sha1("\n".join(files).encode("utf-8")).hexdigest()[:16]
+    base = join_path(default_target(spark, source_dir), "stream", name, state)
     return join_path(base, "table"), join_path(base, "checkpoint")
 
 

@@ -27,6 +27,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [one.getPath().getName() for one in fs.listStatus(hpath)] if fs.exists(hpath) else []
 
 
+def describe_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Path, size and time of change of the files that match ``pattern``, and of those in matching folders."""
+    fs, hpath = _hadoop_path(spark, pattern)
+    found = []
+    for one in fs.globStatus(hpath) or []:
+        files = fs.listStatus(one.getPath()) if one.isDirectory() else [one]
+        found += [f"{file.getPath()} {file.getLen()} {file.getModificationTime()}" for file in files]
+    return sorted(found)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file in one step; an error if it exists."""
     fs, hpath = _hadoop_path(spark, path)

@@ -14,12 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from martstar.functions import day_of, is_delivered, parse_timestamp
 from martstar.operators.relational import require_present
@@ -132,90 +130,34 @@ def current_items(spark: SparkSession, target: str) -> DataFrame:
     return newest_row_per_key(read_changes(spark, target, schema), list(cleaning.ITEM_KEYS)).select(*ITEM_STREAM_COLUMNS)
 
 
-DAY_DELTA_SCHEMA = T.StructType(
+ORDER_DAY_SCHEMA = T.StructType(
     [
+        T.StructField("order_id", T.StringType()),
         T.StructField("purchase_date", T.DateType()),
-        T.StructField("d_orders", T.LongType()),
-        T.StructField("d_delivered", T.LongType()),
-    ]
-)
-WINNER_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("ord", T.LongType()),
-        T.StructField("day", T.DateType()),
         T.StructField("delivered", T.BooleanType()),
     ]
 )
 
 
 def daily_orders_stream(stream: DataFrame, target: str, checkpoint: str, trigger: Mapping[str, object] = AVAILABLE_NOW) -> StreamingQuery:
-    """Keep per-day counts of clean orders and delivered orders current.
-
-    The per-order winner lives in the state store; each replacement emits a
-    -1 for the old winner's day and a +1 for the new one, so a late line
-    moves its count to its own day. Deltas are summed per day and batch
-    before they are written.
-    """
-    slim = _parsed_orders(stream).select(
+    """Keep the day and delivery of every clean order current, from which the
+    orders of each day are counted. A late line that replaces an order's row
+    moves the order to its own day."""
+    slim = require_present(stream, "order_id", "customer_id").select(
         "order_id",
-        ORD,
-        day_of(F.col("order_purchase_timestamp")).alias("day"),
+        day_of(parse_timestamp("order_purchase_timestamp")).alias("purchase_date"),
         is_delivered(F.col("order_status")).alias("delivered"),
+        ORD,
     )
-    def winner_deltas(key, batches, state):
-        # Defined here so it is shipped to Python workers by value. When a
-        # lower ``_ord`` row arrives, the old winner's day loses one order and
-        # the new winner's day gains one.
-        best = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            row = pdf.loc[pdf[order_col].idxmin()]
-            if best is None or row[order_col] < best[order_col]:
-                best = row
-        out = []
-        if best is not None:
-            old = state.get if state.exists else None
-            if old is None or int(best[order_col]) < int(old[0]):
-                if old is not None and old[1] is not None:
-                    out.append((old[1], -1, -int(bool(old[2]))))
-                day = None if pd.isna(best["day"]) else best["day"]
-                if day is not None:
-                    out.append((day, 1, int(bool(best["delivered"]))))
-                state.update((int(best[order_col]), day, bool(best["delivered"])))
-        yield pd.DataFrame(out, columns=["purchase_date", "d_orders", "d_delivered"])
-
-    order_col = ORD
-    deltas = slim.groupBy("order_id").applyInPandasWithState(
-        winner_deltas, DAY_DELTA_SCHEMA, WINNER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        per_day = batch.groupBy("purchase_date").agg(
-            F.sum("d_orders").alias("d_orders"), F.sum("d_delivered").alias("d_delivered")
-        )
-        append_batch(per_day, target, batch_id)
-
-    return (
-        deltas.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(sink)
-        .trigger(**trigger)
-        .start()
-    )
+    return start_upsert(keep_first_stream(slim, ["order_id"], ORDER_DAY_SCHEMA.names), target, checkpoint, trigger)
 
 
 def current_daily_orders(spark: SparkSession, target: str) -> DataFrame:
     """Per purchase day: the running clean-order and delivered counts."""
-    changes = read_changes(spark, target, DAY_DELTA_SCHEMA)
-    # One delta row per (batch, day); a re-appended replay repeats it exactly.
-    once = changes.groupBy(BATCH_COL, "purchase_date").agg(
-        F.max("d_orders").alias("d_orders"), F.max("d_delivered").alias("d_delivered")
-    )
-    per_day = once.groupBy("purchase_date").agg(
-        F.sum("d_orders").cast("long").alias("n_orders"), F.sum("d_delivered").cast("long").alias("n_delivered")
+    orders = newest_row_per_key(read_changes(spark, target, ORDER_DAY_SCHEMA), ["order_id"])
+    return orders.where(F.col("purchase_date").isNotNull()).groupBy("purchase_date").agg(
+        F.count(F.lit(1)).alias("n_orders"), F.count_if(F.col("delivered")).alias("n_delivered")
     )
-    return per_day.where(F.col("n_orders") > 0)
 
 
 FACT_SOURCES = ("orders", "order_items", "order_payments")

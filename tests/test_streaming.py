@@ -4,19 +4,21 @@ import os
 
 from pyspark.sql import functions as F
 
+from martstar import queries
 from martstar.plans.model import Warehouse
 from martstar.sources.raw import SOURCE_FILES
 from martstar.streaming import jobs as streams
 from martstar.streaming.changelog import append_batch, read_changes
+from rows import raw
 from support import data_dir
 
 
 def split(spark, table, folder, files=4):
-    raw = spark.read.parquet(os.path.join(data_dir("sf0.001"), SOURCE_FILES[table] + ".parquet"))
+    exported = spark.read.parquet(os.path.join(data_dir("sf0.001"), SOURCE_FILES[table] + ".parquet"))
     parts = []
     for i in range(files):
         path = os.path.join(folder, f"part{i}")
-        raw.where(F.pmod(F.xxhash64("_ord"), F.lit(files)) == i).coalesce(1).write.parquet(path)
+        exported.where(F.pmod(F.xxhash64("_ord"), F.lit(files)) == i).coalesce(1).write.parquet(path)
         parts.append(path)
     return parts
 
@@ -59,6 +61,22 @@ def test_daily_counts_match_batch(spark, tmp_path):
     assert got == {r["d"]: (r["n"], r["k"]) for r in exp.collect()}
 
 
+def test_a_late_line_moves_its_order_to_its_own_day(spark, tmp_path):
+    def arrives(name, *lines):
+        raw(spark, "orders", *lines).coalesce(1).write.parquet(str(tmp_path / "in" / name))
+        stream = streams.read_raw_stream(spark, str(tmp_path / "in" / "*"), "orders")
+        streams.run(streams.daily_orders_stream(stream, str(tmp_path / "t"), str(tmp_path / "c")))
+        return {str(r["purchase_date"]): (r["n_orders"], r["n_delivered"])
+                for r in streams.current_daily_orders(spark, str(tmp_path / "t")).collect()}
+
+    may = {"order_purchase_timestamp": "2021-05-04 10:00:00"}
+    assert arrives("1", {**may, "_ord": 5}, {**may, "order_id": "A-2", "order_status": None, "_ord": 6}) == {"2021-05-04": (2, 1)}
+    june = {"order_purchase_timestamp": "2021-06-01", "order_status": "shipped"}
+    assert arrives("2", {**june, "_ord": 2}, {**june, "order_id": "A-2", "_ord": 9}) == {"2021-05-04": (1, 0), "2021-06-01": (1, 0)}
+    # The earliest line has no readable day, so the order leaves the counts.
+    assert arrives("3", {"order_purchase_timestamp": "soon", "_ord": 1}) == {"2021-05-04": (1, 0)}
+
+
 def test_fact_stream_matches_batch(spark, tmp_path):
     src = {}
     for t in ("orders", "order_items", "order_payments"):
@@ -85,10 +103,10 @@ def test_replayed_batch_is_not_written_twice(spark, tmp_path):
 
 
 def test_stream_query_reads_a_folder_of_part_files(spark, tmp_path):
-    from martstar import queries
-    from rows import raw
-
     orders = raw(spark, "orders", {"order_id": "A-1"}, {"order_id": "A-2"})
     orders.repartition(2).write.parquet(str(tmp_path / "raw_orders.parquet"))
     got = queries.orders_stream_merge(spark, str(tmp_path)).collect()
     assert sorted(r["order_id"] for r in got) == ["A-1", "A-2"]
+    # A replaced export is read anew.
+    raw(spark, "orders", {"order_id": "A-3"}).write.mode("overwrite").parquet(str(tmp_path / "raw_orders.parquet"))
+    assert [r["order_id"] for r in queries.orders_stream_merge(spark, str(tmp_path)).collect()] == ["A-3"]
