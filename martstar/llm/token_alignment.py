@@ -1,7 +1,7 @@
 """Align the tokens that two tokenizers cut the same texts into.
 
-One tokenizer is byte-level BPE of the tokenizers library (A), the other a
-SentencePiece model (B). Both see a text with a blank before it and cover it byte
+One tokenizer is byte-level BPE from a file of the tokenizers library (A), the
+other a SentencePiece model (B). Both see a text with a blank before it and cover it byte
 for byte. In each batch, an as-of join finds for the start of every A token the B
 token that covers it, and the other way round; both directions together are all
 overlaps. Positions count on through the documents of a batch, so a position also
@@ -22,6 +22,7 @@ are plain text. Repeated rows count as separate documents.
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
 from collections.abc import Callable, Iterator
 from array import array
@@ -39,6 +40,8 @@ from martstar.llm.words import lists, text_slices
 BLOCK_BYTES = 1 << 20
 _CACHED_WORDS = 150_000
 _B_BITS = 24
+#: How byte-level BPE cuts texts before it merges bytes.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _pairs: dict[int, TokenizerPair] = {}
 
 
@@ -56,22 +59,21 @@ class TokenizerPair:
 
     def __init__(self, byte_level: bytes, pieces: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.a = Tokenizer.from_buffer(byte_level)
-        self.a.encode_special_tokens = True
+        vocabulary, values = json.loads(byte_level)["model"]["vocab"], _byte_values()
+        # Ids follow the order of the merges, which is all that merging needs.
+        spelt = {bytes(values[one] for one in piece): at for piece, at in vocabulary.items()}
+        self.a = Encoding("byte-level", pat_str=_WORD_PATTERN, mergeable_ranks=spelt, special_tokens={}).encode_ordinary
         self.b = SentencePieceProcessor(model_proto=pieces)
-        values = _byte_values()
-        self.a_bytes = [b""] * self.a.get_vocab_size()
-        for piece, at in self.a.get_vocab().items():
-            self.a_bytes[at] = bytes(values[one] for one in piece) if set(piece) <= set(values) else piece.encode()
+        self.a_bytes = sorted(spelt, key=spelt.get)
         self.b_bytes = [bytes([int(piece[3:-1], 16)]) if self.b.is_byte(at) else piece.replace("▁", " ").encode()
                         for at, piece in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))]
         self.a_sizes = np.array([len(piece) for piece in self.a_bytes])
         self.b_sizes = np.array([len(piece) for piece in self.b_bytes])
         self.forget()
         # Either side's id of the blank before a line break.
-        self.blanks = [array("i", ids[:1]).tobytes() for ids in (self.a.encode(" \n").ids, self.b.encode("\n"))]
+        self.blanks = [array("i", ids[:1]).tobytes() for ids in (self.a(" \n"), self.b.encode("\n"))]
         # Ids as text, followed by a comma, or by the mark that ends their side of a group.
         self.a_names, self.b_names = (
             np.array([f"{at}{mark}" for mark in marks for at in range(len(sizes))], dtype=object)
@@ -88,9 +90,8 @@ class TokenizerPair:
         break goes without the blank, which is a token of its own there."""
         spaced = [f" {text}" for text in texts]
         spell_a, spell_b = self.a_bytes.__getitem__, self.b_bytes.__getitem__
-        for text, a, b in zip(spaced, self.a.encode_batch_fast(spaced, add_special_tokens=False),
-                              self.b.encode(texts, num_threads=1)):
-            a, data = a.ids, text.encode()
+        for text, a, b in zip(spaced, map(self.a, spaced), self.b.encode(texts, num_threads=1)):
+            data = text.encode()
             same = b"".join(map(spell_a, a)) == data == b"".join(map(spell_b, b))
             if text[1] == "\n":
                 a, b = a[1:], b[1:]

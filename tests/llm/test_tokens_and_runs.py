@@ -87,7 +87,7 @@ def plain_alignment(pair, text):
 def test_alignment_matches_a_walk_over_both_sides(spark):
     with open(BYTE_LEVEL, "rb") as a, open(PIECES, "rb") as b:
         pair = TokenizerPair(a.read(), b.read())
-    assert (pair.a_bytes[50256], pair.b_bytes[3 + 10]) == (b"<|endoftext|>", b"\n")
+    assert (pair.a_bytes[262], pair.b_bytes[3 + 10]) == (b" the", b"\n")
     docs = documents(spark, ODD)
     groups = {row["doc_id"]: [(one["a"], one["b"]) for one in row["groups"]] for row in align_tokens(docs, BYTE_LEVEL, PIECES).collect()}
     expected = {at: plain_alignment(pair, text) for at, text in enumerate(ODD)}
