@@ -259,8 +259,8 @@ def notebook_sales_flow(warehouse: Warehouse) -> DataFrame:
     translation = raw["product_category_translation"].drop(ORD)
     payments = raw["order_payments"].select("order_id", parse_number(F.col("payment_value")).alias("payment_value"))
 
-    # Uncleaned keys: NULL matches NULL in the merges, and grouping skips NULL
-    # order ids, as the exploratory flow's data-frame merges do.
+    # Uncleaned keys: rows without one match nothing in the merges, and grouping
+    # skips NULL order ids.
     items_orders = _merge(items.drop(ORD), orders.drop(ORD), "order_id", "inner")
     products_t = _merge(products, translation, "product_category_name", "left")
     merged = _merge(items_orders, products_t, "product_id", "left")
