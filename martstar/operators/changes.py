@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,3 +24,15 @@ def table_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
     change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("changed")
     listed = pairs.select(*keys, change.alias("change"), F.when(change == "changed", differs).alias("changed_columns"))
     return listed.where("change <> 'changed' OR size(changed_columns) > 0")
+
+
+def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row: ``n_added`` and ``n_removed``, how many rows only ``new`` and only ``old`` has. Rows are
+    compared by all columns, NULL equal to NULL, and repeated rows by their number."""
+    sides = new.select("*", F.lit(1).alias("_rows")).union(old.select(*new.columns, F.lit(-1)))
+    surplus = sides.groupBy(*new.columns).agg(F.sum("_rows").alias("_surplus"))
+
+    def total(rows: Column) -> Column:
+        return F.coalesce(F.sum(F.greatest(rows, F.lit(0))), F.lit(0)).cast("long")
+
+    return surplus.agg(total(F.col("_surplus")).alias("n_added"), total(-F.col("_surplus")).alias("n_removed"))

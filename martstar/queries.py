@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from martstar.operators.checks import enforce
-from martstar.plans import analytics, baskets, customers, forecast, fulfilment, jobs, quality, rejects, reports, reviews, star
+from martstar.plans import analytics, baskets, customers, forecast, fulfilment, jobs, lateness, quality, rejects, reports, reviews, star
 from martstar.plans.model import Warehouse
 from martstar.sources.layers import default_target
 from martstar.sources.fs import describe_files, join_path
@@ -447,6 +447,11 @@ def open_orders_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return fulfilment.open_orders_by_day(wh.clean["orders"], wh.star["dim_date"])
 
 
+def late_delivery_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    clean = _wh(spark, source_dir).clean
+    return lateness.late_delivery_risk(clean["orders"], clean["customers"])
+
+
 def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     return forecast.category_demand_forecast(wh.fact, wh.star["dim_product"])
