@@ -91,7 +91,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     (words inside benchmark windows), ``items`` (ids of the items found) and ``spans``
     (first word and length of every window found)."""
     texts = docs.select(row_key("doc_id", "text").alias("key"), "text")
-    items = benchmark.select(F.monotonically_increasing_id().alias("key"), "item_id", "text")
+    items = benchmark.select(row_key("item_id", "text").alias("key"), "item_id", "text").distinct()
     counted = items.select("key", F.col("key").alias("id"), "text").mapInArrow(_word_counts, "id long, key long, n_words long")
     lengths = F.least("n_words", F.lit(window))
     sizes = sorted(r[0] for r in counted.where("n_words > 0").select(lengths.cast("int")).distinct().collect())
