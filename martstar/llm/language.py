@@ -27,11 +27,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martstar.llm import words as wd
+from martstar.operators.relational import top_per_group
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
 DIMENSIONS = 12
-#: Texts of each language to learn from, at most (about).
+#: Different texts of each language to learn from, at most.
 TEXTS_PER_LANGUAGE = 1500
 EXCERPT_BYTES = 240
 EPOCHS = 4
@@ -142,12 +143,15 @@ def _scoring(shared) -> Callable:
 
 
 def training_texts(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> DataFrame:
-    """A seeded sample of about ``per_language`` different texts of each language (``text``, ``lang``)."""
+    """Up to ``per_language`` different texts of each language (``text``, ``lang``): those with the lowest
+    hashes, which is a random choice that reruns repeat.
+
+    The highest of these hashes travels to the texts, one for each language, and not the texts to it."""
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     different = usable.select("lang", F.xxhash64("text").alias("key")).distinct()
-    counts = different.groupBy("lang").agg(F.count(F.lit(1)).alias("found"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    return usable.join(counts, "lang").where(draw < F.lit(per_language) / F.col("found")).select("text", "lang").distinct()
+    highest = top_per_group(different, ["lang"], [F.col("key")], per_language).groupBy("lang").agg(F.max("key").alias("key"))
+    limits = highest.agg(F.map_from_entries(F.collect_list(F.struct("lang", "key")))).scalar()
+    return usable.where(F.xxhash64("text") <= F.element_at(limits, F.col("lang"))).distinct()
 
 
 def identify_language(docs: DataFrame, labelled: DataFrame, rejection: float = 0.0) -> DataFrame:
