@@ -15,9 +15,10 @@ stretches before them. The length of the longest match that ends at each word
 tells which windows are repeated. Shards are built where their documents meet,
 so nothing that grows with the corpus is sent to every executor.
 
-A fingerprint that very many different stretches share would make one automaton
-too large. Its windows are grouped by a hash of all their words instead, which
-spreads them over the cluster and finds the same repeats.
+A fingerprint whose different stretches hold very many words, because they are many or
+one of them repeats itself on and on, would make one automaton too large. Its windows are
+grouped by a hash of all their words instead, which spreads them over the cluster and
+finds the same repeats. Equal windows in a row, as one repeated word has them, stay one row.
 
 Null texts have no words. Texts shorter than a window are left alone. Repeated
 rows have equal doc_ids and don't count as each other's earlier documents. Null
@@ -38,9 +39,9 @@ from martstar.llm.common import kept, row_key
 
 WINDOW = 50
 GROUP = 10
-#: Different stretches that share a fingerprint, up to which an automaton compares them. A stretch
-#: mostly has fewer than 100 words, so an automaton stays near 200,000 words and 100 MB.
-SHARD_STRETCHES = 2000
+#: Words in the different stretches that share a fingerprint, up to which an automaton compares
+#: them. It stays near 100 MB.
+SHARD_WORDS = 200_000
 
 
 def _stretches(window: int) -> Callable:
@@ -69,7 +70,8 @@ def _stretches(window: int) -> Callable:
 
 
 def _contents(window: int) -> Callable:
-    """The words of each stretch as 32-bit hashes; of very common ones a hash for each window."""
+    """The words of each stretch as 32-bit hashes; of very common ones a hash for each window, or
+    for several equal ones in a row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in wd.text_slices(batches):
@@ -88,11 +90,15 @@ def _contents(window: int) -> Callable:
             every = np.repeat(starts[common] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
             each = np.repeat(owner[common], sizes)
             hashes = wd.gram_hashes(found.hashes, window)[every] if len(every) else np.zeros(0, np.uint64)
+            new = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (np.diff(every) != 1) | (each[1:] != each[:-1]))[:len(every)])
+            in_row = np.diff(np.append(new, len(every)))
+            every, each, hashes = every[new], each[new], hashes[new]
             owners = pa.array(np.concatenate([owner[rare], each]))
             yield pa.record_batch({
                 "key": rows.column("key").take(owners), "doc_id": rows.column("doc_id").take(owners),
                 "fingerprint": pa.array(np.concatenate([fingerprint[rare], hashes.view(np.int64)])),
                 "first": pa.array(np.concatenate([first[rare], every - found.bounds[each]]).astype(np.int32)),
+                "windows": pa.array(np.concatenate([windows[rare], in_row]).astype(np.int32)),
                 "content": pa.array(content + [None] * len(every), pa.binary())})
 
     return run
@@ -202,26 +208,27 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     stretches = texts.mapInArrow(
         _stretches(window), "key long, doc_id long, fingerprint long, digest long, first int, windows int")
     different = stretches.groupBy("fingerprint", "digest").agg(
-        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.max("windows").alias("length"))
     shared = (different.groupBy("fingerprint")
-              .agg(F.min("low").alias("lowest"), F.max("high").alias("highest"), F.count(F.lit(1)).alias("n"))
-              .where("lowest < highest").select("fingerprint", "n"))
+              .agg(F.min("low").alias("lowest"), F.max("high").alias("highest"), F.count(F.lit(1)).alias("n"),
+                   F.sum(F.col("length") + window - 1).alias("n_words"))
+              .where("lowest < highest").select("fingerprint", "n", "n_words"))
     found = kept(stretches.join(different.join(shared, "fingerprint"), ["fingerprint", "digest"]).select(
-        "key", "fingerprint", "first", "windows", (F.col("low") < F.col("doc_id")).alias("repeated"), "n"))
+        "key", "fingerprint", "first", "windows", (F.col("low") < F.col("doc_id")).alias("repeated"), "n", "n_words"))
     as_whole = found.where("repeated").select("key", "first", (F.col("windows") + window - 1).alias("size"))
     per_text = found.where("NOT repeated AND n > 1").groupBy("key").agg(F.collect_set(F.struct(
-        "fingerprint", "first", "windows", (F.col("n") > SHARD_STRETCHES).alias("common"))).alias("stretches"))
+        "fingerprint", "first", "windows", (F.col("n_words") > SHARD_WORDS).alias("common"))).alias("stretches"))
     contents = kept(texts.join(per_text, "key").mapInArrow(
-        _contents(window), "key long, doc_id long, fingerprint long, first int, content binary"))
-    by_shard = (contents.where("content IS NOT NULL").repartition("fingerprint")
+        _contents(window), "key long, doc_id long, fingerprint long, first int, windows int, content binary"))
+    by_shard = (contents.where("content IS NOT NULL").drop("windows").repartition("fingerprint")
                 .sortWithinPartitions("fingerprint", "doc_id")
                 .mapInArrow(_repeats(window), "key long, first int, size int"))
-    common = contents.where("content IS NULL").select("key", "doc_id", "fingerprint", "first")
+    common = contents.where("content IS NULL").select("key", "doc_id", "fingerprint", "first", "windows")
     # Stored first, so that adaptive execution can split the join where one window is very common.
     earliest = kept(common.groupBy("fingerprint").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                     .where("low < high").drop("high"))
     by_window = common.join(earliest, "fingerprint").where("low < doc_id").select(
-        "key", "first", F.lit(window).alias("size"))
+        "key", "first", (F.col("windows") + window - 1).alias("size"))
     return as_whole.union(by_shard).union(by_window).groupBy("key").agg(
         F.array_sort(F.collect_set(F.struct("first", "size"))).alias("spans"))
 

@@ -84,12 +84,13 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
             at: (len(sets[at]), group[at]) for at in range(len(texts))}
 
 
-@pytest.mark.parametrize("shard_stretches", [2000, 1])
-def test_repeated_passages_match_brute_force(spark, monkeypatch, shard_stretches):
-    monkeypatch.setattr(repeated_passages, "SHARD_STRETCHES", shard_stretches)
+@pytest.mark.parametrize("shard_words", [200_000, 1])
+def test_repeated_passages_match_brute_force(spark, monkeypatch, shard_words):
+    monkeypatch.setattr(repeated_passages, "SHARD_WORDS", shard_words)
     shared = prose(8, 70).split()
     texts = [f"{prose(at, 30)} {' '.join(shared[at:at + 60])} {prose(at + 50, 20)}" for at in range(8)]
     texts += [None, texts[2], " ".join(shared[:49])]
+    texts += [f"{'so ' * 60}{texts[0]}", f"{'so ' * 90}on", "so " * 70, "la di " * 40, "la di " * 50]
     seen, expected = set(), {}
     for at, text in enumerate(texts):
         words = (text or "").split()
@@ -101,6 +102,13 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch, shard_stretches
     assert {r["doc_id"]: (r["n_removed"], r["text"]) for r in out} == expected
 
 
+def test_passages_of_one_word_repeated_a_million_times(spark):
+    texts = ["go " * 1_000_000, "go " * 1_000_003, "stop " + "go " * 1_000_001]
+    out = repeated_passages.remove_repeated_passages(documents(spark, *texts)).collect()
+    assert {r["doc_id"]: (r["n_words"], r["n_removed"]) for r in out} == {
+        0: (1_000_000, 0), 1: (1_000_003, 1_000_003), 2: (1_000_002, 1_000_001)}
+
+
 def test_range_coder_round_trip_and_checksum():
     rng = np.random.default_rng(3)
     for count in (0, 1, 300, 40_000):
@@ -249,6 +257,8 @@ def test_repeated_texts_are_learned_once(spark):
     rows = [(prose(0, 9), "aa")] * 300 + [(prose(at, 9), "aa") for at in range(1, 101)] + [(prose(0, 9), "bb")]
     found = language.training_texts(spark.createDataFrame(rows, "text string, lang string")).collect()
     assert sorted(map(tuple, found)) == sorted(set(rows))
+    few = language.training_texts(spark.createDataFrame(rows, "text string, lang string"), 20).collect()
+    assert sorted(row["lang"] for row in few) == ["aa"] * 20 + ["bb"] and set(map(tuple, few)) <= set(rows)
 
 
 def test_language_groups_end_with_their_text():
