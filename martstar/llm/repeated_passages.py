@@ -39,9 +39,9 @@ from martstar.llm.common import kept, row_key
 
 WINDOW = 50
 GROUP = 10
-#: Words in the different stretches that share a fingerprint, up to which an automaton compares
-#: them. It stays near 100 MB.
-SHARD_WORDS = 200_000
+#: Different stretches that share a fingerprint, and words in them, up to which an automaton compares
+#: them. One of a million words takes about 300 MB.
+SHARD_STRETCHES, SHARD_WORDS = 2000, 1_000_000
 
 
 def _stretches(window: int) -> Callable:
@@ -217,7 +217,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         "key", "fingerprint", "first", "windows", (F.col("low") < F.col("doc_id")).alias("repeated"), "n", "n_words"))
     as_whole = found.where("repeated").select("key", "first", (F.col("windows") + window - 1).alias("size"))
     per_text = found.where("NOT repeated AND n > 1").groupBy("key").agg(F.collect_set(F.struct(
-        "fingerprint", "first", "windows", (F.col("n_words") > SHARD_WORDS).alias("common"))).alias("stretches"))
+        "fingerprint", "first", "windows", ((F.col("n") > SHARD_STRETCHES) | (F.col("n_words") > SHARD_WORDS)).alias("common"))).alias("stretches"))
     contents = kept(texts.join(per_text, "key").mapInArrow(
         _contents(window), "key long, doc_id long, fingerprint long, first int, windows int, content binary"))
     by_shard = (contents.where("content IS NOT NULL").drop("windows").repartition("fingerprint")

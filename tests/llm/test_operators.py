@@ -84,7 +84,7 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
             at: (len(sets[at]), group[at]) for at in range(len(texts))}
 
 
-@pytest.mark.parametrize("shard_words", [200_000, 1])
+@pytest.mark.parametrize("shard_words", [1_000_000, 1])
 def test_repeated_passages_match_brute_force(spark, monkeypatch, shard_words):
     monkeypatch.setattr(repeated_passages, "SHARD_WORDS", shard_words)
     shared = prose(8, 70).split()
