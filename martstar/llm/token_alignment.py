@@ -38,6 +38,8 @@ from martstar.llm.common import fresh_folder
 from martstar.llm.words import lists, text_slices
 
 BLOCK_BYTES = 1 << 20
+#: Spark decodes up to a row group of nested columns at once, and a block is a row of about a megabyte.
+_BLOCKS_READ_AT_ONCE = 16
 _CACHED_WORDS = 150_000
 _B_BITS = 24
 #: How byte-level BPE cuts texts before it merges bytes.
@@ -291,7 +293,8 @@ def rate_links(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     docs.select("doc_id", "text").mapInArrow(
         _batches(a_file, b_file, _block),
         f"block string, doc_id array<{kind}>, {numbers}, groups_sha256 array<string>, pairs array<long>, "
-        "holders array<int>, held array<int>, at array<int>, links array<int>").write.parquet(path)
+        "holders array<int>, held array<int>, at array<int>, links array<int>",
+    ).write.option("parquet.block.row.count.limit", _BLOCKS_READ_AT_ONCE).parquet(path)
     blocks = spark.read.parquet(path)
     pairs = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "holders")).alias("place", "one")).select(
         "block", "place", "one.pairs", "one.holders")

@@ -8,11 +8,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from martstar.llm import queries, token_counts
+from martstar.llm import queries, token_alignment, token_counts
 from martstar.llm.periodic_runs import collapse_runs
 from martstar.llm.token_alignment import TokenizerPair, align_tokens, rate_links
 from martstar.llm.token_counts import Transducer, Vocabulary, count_pieces, count_tokens
@@ -108,6 +109,22 @@ def test_alignment_matches_a_walk_over_both_sides(spark):
     assert rate_links(documents(spark, []), BYTE_LEVEL, PIECES).collect() == []
 
 
+def test_few_blocks_are_decoded_at_once(spark, monkeypatch, tmp_path):
+    path = str(tmp_path / "blocks")
+    monkeypatch.setattr(token_alignment, "fresh_folder", lambda *_: path)
+    small_batches = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(small_batches)
+    spark.conf.set(small_batches, "1")
+    try:
+        docs = documents(spark, ["one text of many"] * 40).coalesce(1)
+        assert rate_links(docs, BYTE_LEVEL, PIECES).count() == 40
+    finally:
+        spark.conf.set(small_batches, before)
+    groups = [file.metadata.row_group(at).num_rows for file in map(pq.ParquetFile, (tmp_path / "blocks").glob("*.parquet"))
+              for at in range(file.num_row_groups)]
+    assert sum(groups) == 40 and max(groups) <= 16
+
+
 def plain_runs(words):
     runs = []
     for period in range(1, len(words) // 4 + 1):
