@@ -203,12 +203,16 @@ def fact_sales_stream(
     facts = join_path(target, "fact")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("bucket", _bucket("order_id", buckets)).persist()
+        # A batch of few files comes in few partitions. Dealt by bucket, all cores share its work
+        # and each bucket gets one file.
+        batch = batch.withColumn("bucket", _bucket("order_id", buckets)).repartition("bucket").persist()
         try:
             for name in FACT_SOURCES:
                 part = batch.where(F.col("_src") == name).select(*RAW_COLUMNS[name], ORD, "bucket")
                 append_batch(part, join_path(landing, name), batch_id, ["bucket"])
-            touched = batch.select("order_id", "bucket").where(F.col("order_id").isNotNull()).distinct().persist()
+            # Dealt by order once, for all the joins below.
+            touched = (batch.select("order_id", "bucket").where(F.col("order_id").isNotNull()).distinct()
+                       .repartition("order_id").persist())
             # At most ``buckets`` small integers reach the driver.
             hot = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
             if hot:

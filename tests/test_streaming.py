@@ -94,6 +94,20 @@ def test_fact_stream_matches_batch(spark, tmp_path):
     assert got == sorted(map(tuple, wh.fact.collect()), key=repr)
 
 
+def test_a_batch_lands_one_file_for_each_bucket(spark, tmp_path):
+    tables = ("orders", "order_items", "order_payments")
+    for table in tables:
+        for piece in range(2):
+            raw(spark, table, {"_ord": piece}).coalesce(1).write.parquet(str(tmp_path / "in" / table / str(piece)))
+    wh = Warehouse.from_dir(spark, data_dir("sf0.001"))
+    streams.run(streams.fact_sales_stream(
+        *(streams.read_raw_stream(spark, str(tmp_path / "in" / table / "*"), table) for table in tables),
+        wh.clean["products"], wh.clean["customers"], str(tmp_path / "t"), str(tmp_path / "c")))
+    for table in tables:
+        landed = list((tmp_path / "t" / "_landing" / table).rglob("*.parquet"))
+        assert len(landed) == 1 and spark.read.parquet(str(landed[0])).count() == 2
+
+
 def test_replayed_batch_is_not_written_twice(spark, tmp_path):
     df = spark.createDataFrame([("a", 1)], "k string, v long")
     target = str(tmp_path / "log")
