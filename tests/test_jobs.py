@@ -3,13 +3,14 @@
 import os
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from martstar.operators.checks import DataQualityError
 from martstar.plans import jobs
 from martstar.sources.fs import path_exists
-from martstar.sources.layers import read_layer, releases
+from martstar.sources.layers import read_layer, releases, write_table
 from martstar.sources.raw import RAW_TABLES, SOURCE_FILES, source_paths
 from rows import raw_layer
 from support import data_dir
@@ -207,3 +208,9 @@ def test_csv_exports_count_through_their_files(spark, tmp_path):
     assert [row["fields"][0] for row in rows] == [f"S-{at}" for at in range(1, 2003)]
     assert rows[0]["fields"] == ["S-1", "007", 'vila\n "nova", alta', "AC"]
     assert rows[1]["fields"] == ["S-2", None, "\\n2", "RO"] and rows[-1]["fields"] == ["S-2002", None, None, " "]
+
+
+def test_layers_are_stored_with_zstandard(spark, tmp_path):
+    write_table(spark.range(3), str(tmp_path / "t"))
+    files = [pq.read_metadata(one) for one in (tmp_path / "t").glob("*.parquet")]
+    assert {one.row_group(0).column(0).compression for one in files if one.num_rows} == {"ZSTD"}

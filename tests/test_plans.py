@@ -1,8 +1,13 @@
 """Plan invariants: batch queries stay JVM-side and prune their scans."""
 
+import re
+
 import pytest
 
 from martstar import queries
+from martstar.operators.checks import ForeignKey, RangeRule, table_issues
+from martstar.plans import star
+from martstar.sources.layers import stored
 from support import data_dir
 
 BATCH = [
@@ -32,3 +37,39 @@ def test_scans_read_only_needed_columns(spark):
     )
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert schemas and all("order_approved_at" not in s and "order_delivered_carrier_date" not in s for s in schemas)
+
+
+def moved_columns(spark, df):
+    """The names of all columns that some exchange of ``df`` moves."""
+    mode = spark.sparkContext._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text = df._jdf.queryExecution().explainString(mode)
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]$", text, re.MULTILINE)
+    return {name for columns in inputs for name in re.findall(r"(\w+)#\d+", columns)}
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_the_fact_moves_what_it_shows_of_an_order(spark, no_broadcast):
+    orders = spark.createDataFrame([], "order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp, "
+                                       "order_delivered_customer_date timestamp, order_estimated_delivery_date timestamp")
+    items = spark.createDataFrame([], "order_id string, order_item_id long, product_id string, seller_id string, price double, freight_value double")
+    payments = spark.createDataFrame([], "order_id string, payment_sequential long, payment_type string, payment_installments long, payment_value double")
+    # Read from files, so that Spark doesn't plan for empty tables.
+    orders, items, payments = stored({"orders": orders, "items": items, "payments": payments}).values()
+    moved = moved_columns(spark, star.fact_sales(orders, items, payments, items, orders))
+    assert {"is_delivered", "date_id"} <= moved
+    assert not {"order_status", "order_purchase_timestamp", "order_delivered_customer_date"} & moved
+
+
+def test_row_rules_are_judged_before_parents_are_joined(spark, no_broadcast):
+    rows = stored({"rows": spark.createDataFrame([("a", -1.0), ("b", 2.0), (None, None)], "k string, price double")})["rows"]
+    issues = table_issues(rows, "t", True, [RangeRule("price", "min", 0)], ["k"], [ForeignKey("k", rows.where("k = 'a'"), "k", "p.k")])
+    moved = moved_columns(spark, issues)
+    assert "k" in moved and "price" not in moved
+    assert {(row["check"], row["n_rows"]) for row in issues.collect()} == {("range", 1), ("null_key", 1), ("referential_integrity", 2)}
