@@ -26,6 +26,13 @@ def table_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
     return listed.where("change <> 'changed' OR size(changed_columns) > 0")
 
 
+def row_digest(columns: Sequence[str]) -> list[Column]:
+    """128 bits that tell rows apart by ``columns``, in place of long rows that are only compared. NULL
+    has a digest of its own."""
+    values = [part for name in columns for part in (F.col(name), F.col(name).isNull())]
+    return [F.xxhash64(F.lit(seed), *values).alias(f"_digest_{seed}") for seed in (1, 2)]
+
+
 def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row: ``n_added`` and ``n_removed``, how many rows only ``new`` and only ``old`` has. Rows are
     compared by all columns, NULL equal to NULL, and repeated rows by their number."""

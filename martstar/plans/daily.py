@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martstar.operators.changes import row_changes
+from martstar.operators.changes import row_changes, row_digest
 from martstar.operators.relational import members
 from martstar.plans import star
 from martstar.plans.model import Warehouse
@@ -31,6 +31,10 @@ PIECES, STAR = "raw_pieces", "daily_star"
 #: The column that names what a row of a star table was derived from. Days follow from all orders.
 STAR_KEYS = {"dim_customer": "customer_id", "dim_product": "product_id", "dim_seller": "seller_id",
              "dim_order": "order_id", "fact_sales": "order_id"}
+#: Raw columns that no star table is derived from.
+UNUSED = {"orders": ("order_approved_at", "order_delivered_carrier_date"), "order_items": ("shipping_limit_date",),
+          "products": ("product_photos_qty",),
+          "order_reviews": ("review_comment_title", "review_comment_message", "review_creation_date", "review_answer_timestamp")}
 
 
 def stored_raw(spark: SparkSession, target: str, after: int = 0) -> dict[str, DataFrame]:
@@ -70,6 +74,9 @@ def _touched(raw: Mapping[str, DataFrame], new: Mapping[str, DataFrame]) -> dict
 
 def _derived(raw: Mapping[str, DataFrame], touched: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The star rows of touched keys, from all raw rows that have a say in them."""
+    # Lines are moved and stored whole, so what the star doesn't need is left empty.
+    raw = {table: rows.withColumns({name: F.lit(None).cast("string") for name in UNUSED.get(table, ())}) for table, rows in raw.items()}
+
     def of(table: str, key: str, rows: DataFrame) -> DataFrame:
         return members(raw[table], key, rows, key)
 
@@ -105,7 +112,9 @@ def refresh_star(spark: SparkSession, target: str) -> DataFrame:
     tables, changes = {}, {}
     for name, key in STAR_KEYS.items():
         tables[name] = old[name].join(touched[key], key, "left_anti").select(*derived[name].columns).union(derived[name])
-        changes[name] = row_changes(members(old[name], key, touched[key], key), derived[name])
+        digest = row_digest(derived[name].columns)
+        before = members(old[name].select(key, *digest), key, touched[key], key).drop(key)
+        changes[name] = row_changes(before, derived[name].select(*digest))
     # Every clean order has a row in its dimension, so the days with purchases are found there.
     tables["dim_date"] = star.dim_date(tables["dim_order"])
     changes["dim_date"] = row_changes(old["dim_date"], tables["dim_date"])

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from martstar.operators.changes import row_changes
+from martstar.operators.changes import row_changes, row_digest
 from martstar.plans import daily
 from martstar.plans.model import Warehouse
 from martstar.sources.layers import releases
@@ -82,3 +82,25 @@ def test_row_changes_count_repeated_rows(spark):
     new = spark.createDataFrame([(1, None), (3, None), (3, None)], "a int, b string")
     assert row_changes(old, new).collect() == [(2, 2)]
     assert row_changes(old.where(F.lit(False)), new.where(F.lit(False))).collect() == [(0, 0)]
+
+
+def test_row_digests_tell_rows_apart(spark):
+    rows = spark.createDataFrame([(1, None), (None, 1), (1, 1), (None, None), (1, None)], "a int, b int")
+    assert rows.select(*row_digest(rows.columns)).distinct().count() == 4
+
+
+def test_a_load_keeps_review_texts_out_of_its_working_tables(spark, tmp_path, monkeypatch):
+    seen = []
+    kept = daily.stored
+
+    def watch(tables):
+        seen.extend(tables[name] for name in tables if name == "order_reviews")
+        return kept(tables)
+
+    monkeypatch.setattr(daily, "stored", watch)
+    # A made-up review text.
+    review = raw(spark, "order_reviews", {"review_comment_message": "arrived late"})
+    daily.daily_load(spark, {"orders": raw(spark, "orders")}, str(tmp_path))
+    assert changes(daily.daily_load(spark, {"order_reviews": review}, str(tmp_path)))["dim_order"] == (1, 1, 1)
+    assert [row["review_comment_message"] for rows in seen for row in rows.collect()] == [None]
+    assert daily.stored_raw(spark, str(tmp_path))["order_reviews"].first()["review_comment_message"] == "arrived late"
