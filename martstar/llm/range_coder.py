@@ -26,6 +26,9 @@ _SLOTS = 1 << 18
 _STEP, _LARGEST = 24, 1 << 25
 #: Steps between two updates of the order-0 table's running sums.
 _REFRESH = 8
+#: A guess and its standing share a number: the id times 16, plus how often in a row it was right, at most 7.
+_UNSEEN = 8
+_NEXT = np.array([0] * 16 + [1, 2, 3, 4, 5, 6, 7, 7] + [0] * 8)
 
 
 class _Model:
@@ -34,37 +37,48 @@ class _Model:
     def __init__(self, lanes: int, size: int):
         self.counts = np.ones(size, dtype=np.int64)
         self.sums = np.arange(size + 1, dtype=np.int64)
-        self.first = np.full(size, -1, dtype=np.int32)
-        self.second = np.full(_SLOTS, -1, dtype=np.int32)
-        self.strength_first = np.zeros(size, dtype=np.int8)
-        self.strength_second = np.zeros(_SLOTS, dtype=np.int8)
+        self.first = np.full(size, _UNSEEN, dtype=np.int64)
+        self.second = np.full(_SLOTS, _UNSEEN, dtype=np.int64)
         self.right = np.ones((2, 8), dtype=np.int64)
         self.seen = np.full((2, 8), 4, dtype=np.int64)
+        self.weights = np.zeros((2, 16), dtype=np.int64)
         self.last = np.zeros(lanes, dtype=np.int64)
         self.slot = np.zeros(lanes, dtype=np.int64)
         self.steps = 0
+        self.marks: np.ndarray | None = None
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """The ids whose ranges in the order-0 table hold ``values``. Marks at equal distances name the id
+        there, which most often is the one sought; only the others are searched for."""
+        if self.marks is None:
+            self.shift = max(int(self.sums[-1]).bit_length() - 15, 0)
+            self.marks = np.cumsum(np.bincount((self.sums + ((1 << self.shift) - 1)) >> self.shift)) - 1
+        ids = self.marks.take(values >> self.shift)
+        beyond = np.flatnonzero(values >= self.sums.take(ids + 1))
+        ids[beyond] = self.sums.searchsorted(values[beyond], "right") - 1
+        return ids
 
     def guesses(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]:
         """The two guessed ids of each lane, their weights (0: no guess), and the order-0 total."""
         total = int(self.sums[-1])
-        weights = np.minimum(self.right * total // np.maximum(self.seen - self.right, 1), total * 30)
-        one, two = self.first[self.last], self.second[self.slot]
-        self.guess_one, self.guess_two = one, two
-        self.level_one, self.level_two = self.strength_first[self.last], self.strength_second[self.slot]
-        weight_one = weights[0][self.level_one] * (one >= 0)
-        weight_two = weights[1][self.level_two] * (two >= 0)
-        same = one == two
-        return (np.maximum(one, 0), np.maximum(two, 0), weight_one + weight_two * same, weight_two * ~same, total)
+        self.weights[:, :8] = np.minimum(self.right * total // np.maximum(self.seen - self.right, 1), total * 30)
+        one, two = self.first.take(self.last), self.second.take(self.slot)
+        self.level_one, self.level_two = one & 15, two & 15
+        self.guess_one, self.guess_two = one, two = one >> 4, two >> 4
+        weight_one, weight_two = self.weights[0].take(self.level_one), self.weights[1].take(self.level_two)
+        shared = weight_two * (one == two)
+        return one, two, weight_one + shared, weight_two - shared, total
 
     def learn(self, ids: np.ndarray) -> None:
-        for row, (guess, level, table, strength, at) in enumerate((
-                (self.guess_one, self.level_one, self.first, self.strength_first, self.last),
-                (self.guess_two, self.level_two, self.second, self.strength_second, self.slot))):
-            hit = guess == ids
-            self.right[row] += np.bincount(level[hit], minlength=8)
-            self.seen[row] += np.bincount(level[guess >= 0], minlength=8)
-            strength[at] = np.where(hit, np.minimum(level + 1, 7), 0)
-            table[at] = ids
+        named = ids << 4
+        for row, (guess, level, table, at) in enumerate((
+                (self.guess_one, self.level_one, self.first, self.last),
+                (self.guess_two, self.level_two, self.second, self.slot))):
+            outcome = level + ((guess == ids) << 4)
+            found = np.bincount(outcome, minlength=32)
+            self.right[row] += found[16:24]
+            self.seen[row] += found[:8] + found[16:24]
+            table[at] = named + _NEXT.take(outcome)
         np.add.at(self.counts, ids, _STEP)
         self.steps += 1
         if self.steps % _REFRESH == 0 or self.steps < _REFRESH:
@@ -72,6 +86,7 @@ class _Model:
             if self.sums[-1] > _LARGEST:
                 self.counts = (self.counts + 1) >> 1
                 np.cumsum(self.counts, out=self.sums[1:])
+            self.marks = None
         self.slot = (self.last * 40503 + ids * 2654435 + (ids >> 5)) & (_SLOTS - 1)
         self.last = ids
 
@@ -96,8 +111,8 @@ def encode_block(ids: np.ndarray, size: int) -> bytes:
     out, used = np.zeros((lanes, steps + 2), dtype="<u4"), np.zeros(lanes, dtype=np.int64)
     for now in columns:
         one, two, weight_one, weight_two, total = model.guesses()
-        start = model.sums[now]
-        share = model.sums[now + 1] - start + weight_one * (now == one) + weight_two * (now == two)
+        start = model.sums.take(now)
+        share = model.sums.take(now + 1) - start + weight_one * (now == one) + weight_two * (now == two)
         start = start + weight_one * (now > one) + weight_two * (now > two)
         unit = span // (total + weight_one + weight_two).astype(np.uint64)
         low += start.astype(np.uint64) * unit
@@ -144,21 +159,20 @@ def decode_block(block: bytes) -> np.ndarray:
         whole = total + weight_one + weight_two
         unit = span // whole.astype(np.uint64)
         value = np.minimum((code - low) // unit, (whole - 1).astype(np.uint64)).astype(np.int64)
-        swap = one > two
-        lesser, greater = np.where(swap, two, one), np.where(swap, one, two)
-        weight_lesser, weight_greater = np.where(swap, weight_two, weight_one), np.where(swap, weight_one, weight_two)
-        rest, sums = value, model.sums
-        past = rest >= sums[lesser + 1] + weight_lesser
-        is_lesser = ~past & (rest >= sums[lesser])
-        rest = rest - weight_lesser * past
-        past = rest >= sums[greater + 1] + weight_greater
-        is_greater = ~past & (rest >= sums[greater])
-        rest = rest - weight_greater * past
-        now = np.searchsorted(sums, np.clip(rest, 0, total - 1), "right") - 1
-        now = np.where(is_lesser, lesser, np.where(is_greater, greater, now))
-        start = sums[now]
-        share = sums[now + 1] - start + weight_one * (now == one) + weight_two * (now == two)
-        start = start + weight_one * (now > one) + weight_two * (now > two)
+        sums = model.sums
+        start_one, start_two = sums.take(one) + weight_two * (one > two), sums.take(two) + weight_one * (two > one)
+        end_one, end_two = sums.take(one + 1) + start_one, sums.take(two + 1) + start_two
+        end_one += weight_one - sums.take(one)
+        end_two += weight_two - sums.take(two)
+        past_one, past_two = value >= end_one, value >= end_two
+        is_one = (value >= start_one) & ~past_one
+        now = two + (one - two) * is_one
+        other = np.flatnonzero(~is_one & (past_two | (value < start_two)))
+        rest = (value - weight_one * past_one - weight_two * past_two)[other]
+        now[other] = model.find(rest)
+        start = sums.take(now)
+        share = sums.take(now + 1) - start + weight_one * (now == one) + weight_two * (now == two)
+        start += weight_one * (now > one) + weight_two * (now > two)
         low += start.astype(np.uint64) * unit
         span = share.astype(np.uint64) * unit
         low, span, ready, _ = _settle(low, span)

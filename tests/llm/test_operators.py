@@ -136,6 +136,18 @@ def test_token_files_round_trip(spark, odd, tmp_path):
     assert [r["ids"] for r in stored] == [encoder.tokenizer.encode(r["text"] or "").ids + [0] for r in rows]
 
 
+def test_each_piece_of_text_is_tokenized_once():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder.encode(["Été river, river; river", "Été  river.\nÉté river", None])
+    assert sorted(encoder.known.to_pylist()) == ["\nÉté", "  river", " river", ",", ".", ";", "Été"]
+    assert encoder.encode([None, ""]) == [b"", b""] and encoder.encode([]) == []
+    rng = random.Random(7)
+    pieces = ["a", "É", "×", "÷", "ȿ", "ɀ", "Ж", " ", "\n", "\r\n", "\x1c", "\x85", "\xa0", "'s", "²", "<|endoftext|>", "\u0301"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(9))) for _ in range(5000)]
+    plain = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == plain
+
+
 def test_mix_fills_targets_under_the_cap(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 2000), (None, 90)], "source string, source_size long")
     out = {r["source"]: r["target"] for r in source_targets(cycled_weights(sizes)).collect()}
